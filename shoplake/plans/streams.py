@@ -146,3 +146,13 @@ def recount_archive(spark: SparkSession, archive_path: str, days=None) -> DataFr
     if days is not None:
         events = events.where(clicks.utc_date(F.col("event_timestamp")).isin(list(days)))
     return clicks.page_views(events)
+
+
+def backfill_day_from_archive(spark: SparkSession, archive_path: str, target: pv.KeyedWindowTable, day) -> None:
+    """Recount event day ``day`` from the whole archive and replace exactly that day's rows in ``target``.
+
+    Urls that cannot be keys are left out, as in the stream.  Other days'
+    partitions are not touched.
+    """
+    counts = recount_archive(spark, archive_path, days=[day])
+    target.replace_days(contracts.conform(counts, contracts.FACT_PAGE_VIEWS), [day])

@@ -84,7 +84,7 @@ class KeyedWindowTable:
             .partitionBy("window_day").parquet(self._data())
         for d in empty_days:
             # A day with no rows left: overwrite its folder with an empty file set.
-            (self.spark.createDataFrame([], self.stored).write.mode("overwrite")
+            (self.spark.createDataFrame([], self.schema).write.mode("overwrite")
              .parquet(f"{self._data()}/window_day={d.isoformat()}"))
 
 

@@ -27,6 +27,9 @@ CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
+# On reading, an unquoted empty field is NULL and "" the empty string; Spark needs a
+# null marker that differs from "" to tell them apart, so a NUL character is used.
+READ_NULL_MARKER = "\u0000"
 DATE_IN_PATH = r"/(\d{4})/(\d{2})/(\d{2})/[^/]+\.csv(/|$)"
 
 
@@ -61,6 +64,7 @@ def read_landed(spark: SparkSession, paths: str | list[str], name: str) -> DataF
     """
     df = (spark.read.schema(text_schema(name)).options(**CSV_OPTIONS)
           .option("enforceSchema", "false").option("multiLine", "true").option("mode", "FAILFAST")
+          .option("nullValue", READ_NULL_MARKER)
           .csv(paths))
     cols = [F.col(f"`{h}`").alias(c) for h, c in EXTRACTS[name]]
     return df.select(cols[0], _date_from_path().alias("snapshot_date"), *cols[1:])
@@ -84,6 +88,7 @@ def read_inferred(spark: SparkSession, paths: str | list[str], name: str) -> Dat
     jobs that know the layout use :func:`read_landed`.
     """
     df = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").option("multiLine", "true")
+          .option("nullValue", READ_NULL_MARKER)
           .csv(paths))
     renames = {h: c for h, c in EXTRACTS[name]}
     return df.select(*[F.col(f"`{h}`").alias(renames.get(h, h)) for h in df.columns],

@@ -8,6 +8,8 @@ raising.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,12 +54,23 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
-def parse_payload(text: Column) -> Column:
-    """Struct of valid_json, eventid, userid, url, event_timestamp and action from payload text."""
-    valid = is_json_object(text)
-    fields = F.from_json(text, PAYLOAD_SCHEMA)
-    return F.struct(
-        valid.alias("valid_json"),
+def parse_payload_columns(df, text_column: str, keep: list[str]):
+    """Add valid_json and the five parsed fields to ``df`` from its payload text column.
+
+    The JSON checks and the field extraction are computed in their own
+    projection, so each payload is parsed once per check rather than once
+    per output field.
+    """
+    checked = df.select(*keep, is_json_object(F.col(text_column)).alias("valid_json"),
+                        F.from_json(F.col(text_column), PAYLOAD_SCHEMA).alias("_fields"))
+    # Observing a row count here also keeps later filters (on event time, url)
+    # above this point: pushed below it, they would re-run the whole parse in
+    # the filter and again in the projection.
+    checked = checked.observe(f"parsed_payloads_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("payloads"))
+    valid = F.col("valid_json")
+    fields = F.col("_fields")
+    return checked.select(
+        *keep, "valid_json",
         F.when(valid, fields["eventid"]).alias("eventid"),
         F.when(valid, fields["userid"]).alias("userid"),
         F.when(valid, fields["url"]).alias("url"),

@@ -32,16 +32,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One row per message with the five payload fields; broken payloads give NULL fields."""
-    parsed = messages.select(
-        "partition", "offset", F.col("timestamp").alias("arrival_ts"),
-        cf.parse_payload(cf.decode_utf8("value")).alias("p"))
-    return parsed.select("partition", "offset", "arrival_ts", "p.*")
+    decoded = messages.select("partition", "offset", F.col("timestamp").alias("arrival_ts"),
+                              cf.decode_utf8("value").alias("_text"))
+    return cf.parse_payload_columns(decoded, "_text", ["partition", "offset", "arrival_ts"])
 
 
 def parse_text_lines(lines: DataFrame, text_column: str = "line") -> DataFrame:
     """Parse already-decoded payload text (for example archived lines) into the five fields."""
-    return (lines.select(cf.parse_payload(F.col(text_column)).alias("p"))
-            .select("p.*"))
+    return cf.parse_payload_columns(lines, text_column, []).drop("valid_json")
 
 
 def countable_events(parsed: DataFrame) -> DataFrame:
@@ -56,12 +54,12 @@ def quarantine(messages: DataFrame) -> DataFrame:
     payloads included) and ``bad_timestamp`` when the event time is absent,
     NULL or unparseable.
     """
-    text = cf.decode_utf8("value")
-    p = cf.parse_payload(text)
-    reason = (F.when(~p["valid_json"], F.lit("not_json"))
-              .when(p["event_timestamp"].isNull(), F.lit("bad_timestamp")))
-    return (messages.select("partition", "offset", F.col("timestamp").alias("arrival_ts"),
-                            text.alias("payload"), reason.alias("reason"))
+    decoded = messages.select("partition", "offset", F.col("timestamp").alias("arrival_ts"),
+                              cf.decode_utf8("value").alias("payload"))
+    parsed = cf.parse_payload_columns(decoded, "payload", ["partition", "offset", "arrival_ts", "payload"])
+    reason = (F.when(~F.col("valid_json"), F.lit("not_json"))
+              .when(F.col("event_timestamp").isNull(), F.lit("bad_timestamp")))
+    return (parsed.select("partition", "offset", "arrival_ts", "payload", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -48,5 +48,11 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def table_stream(spark: SparkSession, folder: str, name: str = "click_messages") -> DataFrame:
-    """The Parquet table ``name`` under ``folder`` read as a stream (one micro-batch per file)."""
-    return file_stream(spark, f"{folder.rstrip('/')}/{name}*.parquet")
+    """The Parquet table ``name`` under ``folder`` read as a stream.
+
+    A stored table may be one large file read by one task, so each
+    micro-batch is spread over the cluster's cores before parsing (a topic
+    read through Kafka is already split by topic partition).
+    """
+    stream = file_stream(spark, f"{folder.rstrip('/')}/{name}*.parquet")
+    return stream.repartition(spark.sparkContext.defaultParallelism)

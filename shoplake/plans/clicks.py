@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import cleaning, clicks, contracts
+from shoplake.session import run_folder
 from shoplake.sources import tables
 
 
@@ -23,8 +24,13 @@ def parse_click_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot be counted, with payload and reason."""
-    return clicks.quarantine(tables.read_clicks(spark, tables_dir))
+    """Messages that cannot be counted, with payload and reason, written as a table beside the counts."""
+    folder = run_folder(spark, "click_parse_quarantine")
+    messages = tables.read_clicks(spark, tables_dir)
+    clicks.page_views(clicks.countable_events(clicks.parse_messages(messages))) \
+        .write.mode("overwrite").parquet(f"{folder}/page_views")
+    clicks.quarantine(messages).write.mode("overwrite").parquet(f"{folder}/click_quarantine")
+    return spark.read.parquet(f"{folder}/click_quarantine")
 
 
 def encode_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import cleaning, contracts, joins, quality
+from shoplake.session import run_folder
 from shoplake.sources import tables
 
 
@@ -33,9 +34,23 @@ def _raw(spark: SparkSession, tables_dir: str):
             tables.read_orders(spark, tables_dir))
 
 
+def write_clean_and_rejects(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write the three clean tables and their quarantine side by side under ``folder``."""
+    users, products, orders = _raw(spark, tables_dir)
+    for name, clean in (("clean_users", cleaning.clean_users(users)),
+                        ("clean_products", cleaning.clean_products(products)),
+                        ("clean_orders", cleaning.clean_orders(orders))):
+        clean.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{folder}/{name}")
+    (quality.all_rejects(users, products, orders).write.mode("overwrite")
+     .partitionBy("table_name").parquet(f"{folder}/snapshot_rejects"))
+
+
 def snapshot_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw extract row that cleaning drops, with the reason."""
-    return quality.all_rejects(*_raw(spark, tables_dir))
+    """Every raw extract row that cleaning drops, with the reason, written beside the clean tables."""
+    folder = run_folder(spark, "snapshot_rejects")
+    write_clean_and_rejects(spark, tables_dir, folder)
+    return spark.read.parquet(f"{folder}/snapshot_rejects").select(
+        "table_name", "snapshot_date", "key_value", "reason")
 
 
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

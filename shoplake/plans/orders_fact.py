@@ -101,6 +101,7 @@ def orders_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fact_orders for the latest extract day, replaced in a versioned table and a connector table, read back."""
     day = latest_day(tables.read_orders(spark, tables_dir))
     folder = run_folder(spark, "orders_fact_load")
+    left_out_report(*_raw(spark, tables_dir), days=[day]).write.parquet(f"{folder}/left_out_report")
     table = VersionedTable(spark, f"{folder}/fact_orders", FACT_SCHEMA)
     connector_opts = {"path": f"{folder}/fact_orders_connector"}
     load_day(spark, tables_dir, day, [

@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -63,4 +64,7 @@ def watch(queries: list[StreamingQuery], poll_seconds: float = 0.5, timeout: flo
         if pending:
             if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError(f"queries still running: {[q.name for q in pending]}")
-            pending[0].awaitTermination(poll_seconds)
+            try:
+                pending[0].awaitTermination(poll_seconds)
+            except StreamingQueryException:
+                continue  # reported with its query name on the next pass

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from shoplake.operators import cleaning
 from shoplake.operators.cleaning import ExtractSpec
 
 
+# The same report in SQL over the raw tables, for checking this module against DuckDB.
+KEY_VIOLATIONS_SQL = (Path(__file__).with_name("key_violations.sql")).read_text()
+
+
 def key_violations(raw: DataFrame, key: str, table_name: str, day_column: str = "snapshot_date") -> DataFrame:
     """Null or repeated primary keys of one table, per day, before any cleaning.
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-import reference_impl as ref
+import row_rules as ref
 from shoplake.operators import cleaning, quality
 from shoplake.sources import tables
 

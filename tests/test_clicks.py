@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-import reference_impl as ref
+import row_rules as ref
 from shoplake.operators import clicks
 from shoplake.sources import tables
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import outliers, quality_model
+from shoplake.llm import order_minhash, outliers, quality_model
 from shoplake.llm.storage import stored
 from shoplake.sources.tables import read_table
 
@@ -29,9 +29,16 @@ def usual_statistics(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return outliers.judge(docs).where("kept").select(*docs.columns)
 
 
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of every class of near copies."""
+    copies = order_minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 STAGES = [
     ("quality classifier", good_quality),
     ("quality rules", usual_statistics),
+    ("near duplicates", one_of_each),
 ]
 
 

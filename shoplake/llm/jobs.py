@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import outliers, quality_model
+from shoplake.llm import order_minhash, outliers, quality_model
 from shoplake.sources.tables import read_table
 
 
@@ -18,6 +18,11 @@ def _held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and its links to different texts."""
+    return order_minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def statistical_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every document and whether the fixed limits and its group's spread keep it."""
     return outliers.judge(read_table(spark, tables_dir, "documents"), keep=("doc_id",))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import order_minhash, outliers, quality_model
+from shoplake.llm import order_minhash, outliers, quality_model, repeated_passages
 from shoplake.llm.storage import stored
 from shoplake.sources.tables import read_table
 
@@ -35,10 +35,19 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
+def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that stand more than once; documents without any keep their text as it is."""
+    cut = repeated_passages.without_repeats(docs)
+    changed = cut.where("n_removed > 0").select("doc_id", "kept_text")
+    text = F.coalesce("kept_text", "text")
+    return docs.join(changed.hint("merge"), "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+
+
 STAGES = [
     ("quality classifier", good_quality),
     ("quality rules", usual_statistics),
     ("near duplicates", one_of_each),
+    ("repeated passages", without_shared_passages),
 ]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import order_minhash, outliers, quality_model
+from shoplake.llm import order_minhash, outliers, quality_model, repeated_passages
 from shoplake.sources.tables import read_table
 
 
@@ -18,6 +18,12 @@ def _held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document before and after all passages that stand twice are removed."""
+    cut = repeated_passages.without_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to, and its links to different texts."""
     return order_minhash.near_duplicates(read_table(spark, tables_dir, "documents"))

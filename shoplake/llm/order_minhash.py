@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(members.drop("size").join(shared, "node"), "buckets")
     wanted = members.select("node").distinct()
     words = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("words"))
-    words = stored(words.join(wanted, "node").groupBy("node").agg(F.min("words").alias("words")), "candidates")
+    words = stored(words.join(wanted.hint("merge"), "node").groupBy("node").agg(F.min("words").alias("words")), "candidates")
 
     links = None
     for _ in range(ROUNDS):
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         near = F.least("shingles", "hub_shingles") >= SIMILAR * F.greatest("shingles", "hub_shingles")
         asked = pairs.where(near).select("node", "hub").distinct()
         found = (
-            asked.join(words, "node").join(words.toDF("hub", "hub_words"), "hub")
+            asked.join(words.hint("merge"), "node").join(words.toDF("hub", "hub_words").hint("merge"), "hub")
             .select("node", "hub", _aligned("words", "hub_words").alias("likeness")).where(F.col("likeness") >= SIMILAR)
         )
         found = stored(found, "links")

@@ -25,6 +25,8 @@ _IS_WORD[list(SEPARATORS)] = False
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
+#: Low bits in which ``leftmost_least`` keeps a place; the same for all blocks, so that all of them compare alike.
+PLACE_BITS = 28
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -151,8 +153,7 @@ def leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
     n = len(values)
     if n < width:
         return np.empty(0, np.int64)
-    bits = U(max(1, int(n).bit_length()))
-    low = (U(1) << bits) - U(1)
+    low = U((1 << PLACE_BITS) - 1)
     best, size = (values & ~low) | np.arange(n, dtype=np.uint64), 1
     while 2 * size <= width:
         best, size = np.minimum(best[: len(best) - size], best[size:]), 2 * size

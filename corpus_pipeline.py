@@ -6,10 +6,12 @@ shared folder and read again, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import order_minhash, outliers, quality_model, repeated_passages
+from shoplake.llm import order_minhash, outliers, packing, quality_model, repeated_passages
 from shoplake.llm.storage import stored
 from shoplake.sources.tables import read_table
 
@@ -43,11 +45,17 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return docs.join(changed.hint("merge"), "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
 
 
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode the documents that are left and pack them into training sequences."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 STAGES = [
     ("quality classifier", good_quality),
     ("quality rules", usual_statistics),
     ("near duplicates", one_of_each),
     ("repeated passages", without_shared_passages),
+    ("packing", packed),
 ]
 
 

@@ -6,10 +6,12 @@ add digests, so that a result can be checked without moving texts around.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import order_minhash, outliers, quality_model, repeated_passages
+from shoplake.llm import byte_bpe, fingerprints, order_minhash, outliers, packing, quality_model, repeated_passages
 from shoplake.sources.tables import read_table
 
 
@@ -18,6 +20,26 @@ def _held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's ids and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document before and after all passages that stand twice are removed."""
     cut = repeated_passages.without_repeats(read_table(spark, tables_dir, "documents"))

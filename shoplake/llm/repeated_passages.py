@@ -214,8 +214,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     judged on the input, also within one document, and all their copies go.
     Null texts have no words.  Rows that repeat a document are copies of it.
     """
-    given = F.col(id_col)
-    docs = docs.select(given.alias("id"), F.coalesce(given.cast("string"), F.lit("")).alias("_id"),
+    id_type = docs.schema[id_col].dataType
+    # Just these columns, so that all joins with the texts share one exchange of them; "" stands for a null id.
+    docs = docs.select(F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit("")).alias("_id"),
                        F.xxhash64(text_col).alias("_text"), F.col(text_col).alias("text"))
     key = ["_id", "_text"]
     keys = "_id string, _text long"
@@ -236,5 +237,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     none = F.array().cast("array<long>")
     cut = docs.join(ranges.hint("merge"), key, "left").select(
-        "id", "text", _without("text", F.coalesce("r.lo", none), F.coalesce("r.hi", none)).alias("cut"))
-    return cut.select(F.col("id").alias(id_col), "text", "cut.n_words", "cut.n_removed", F.col("cut.kept").alias("kept_text"))
+        "_id", "text", _without("text", F.coalesce("r.lo", none), F.coalesce("r.hi", none)).alias("cut"))
+    own_id = F.when(F.col("_id") != "", F.substring("_id", 2, 2**31 - 1).cast(id_type))
+    return cut.select(own_id.alias(id_col), "text", "cut.n_words", "cut.n_removed", F.col("cut.kept").alias("kept_text"))

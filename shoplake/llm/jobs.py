@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, fingerprints, order_minhash, outliers, packing, quality_model, repeated_passages
+from shoplake.llm import (
+    byte_bpe, fingerprints, hidden_markov, order_minhash, outliers, packing, page_text, quality_model, repeated_passages, suffix_runs,
+)
 from shoplake.sources.tables import read_table
 
 
@@ -32,6 +34,17 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
 
 
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    text = page_text.main_text(read_table(spark, tables_dir, "pages"))
+    return text.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def earlier_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that an earlier document holds in a string of 50, and what is left without them."""
+    return suffix_runs.without_earlier_bytes(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the bytes they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -63,3 +76,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality_model.with_score(docs, quality_model.fit(docs, labels), score_col="score")
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likelihood of every document under a hidden Markov model that learned from six sevenths of them."""
+    held_out = _held_out(7, 2)
+    scores = hidden_markov.score(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

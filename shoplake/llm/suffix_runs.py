@@ -30,7 +30,7 @@ from shoplake.llm import text_arrays as ta
 #: Bytes of a repeated string, and of the phrase that anchors it.
 WINDOW, PHRASE = 50, 26
 #: Text bytes of a part; there are as many slots for merging as parts.
-PART_BYTES = 12 << 20
+PART_BYTES = 6 << 20
 #: Separates a suffix from the bytes before its anchor; no UTF-8 text holds it.
 BEFORE = b"\xff"
 #: A document without an id comes after all others.

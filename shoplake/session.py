@@ -33,8 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    A local session without one gets a new temporary folder, set as its
-    checkpoint folder; a cluster session without one is an error, since a
+    A local session without one gets a new temporary folder, which the context
+    remembers as its checkpoint folder; a cluster session without one is an error, since a
     machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
@@ -45,10 +45,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running shoplake jobs")
-    root = tempfile.mkdtemp(prefix="shoplake-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoplake-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

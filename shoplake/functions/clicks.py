@@ -19,11 +19,13 @@ PAYLOAD_FIELDS = ["eventid", "userid", "url", "timestamp", "action"]
 PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS])
 
 # Event time: date, 'T' or a space, time, up to 6 fraction digits, optional Z or offset.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
-# Event-time text written by the producer: ISO-8601, microseconds, no zone.
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# A JSON string as the standard has it: double quotes, no raw control characters.
+STRICT_STRING = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+# What may stand outside of strings: white space, punctuation, numbers, true, false and null.
+OUTSIDE_STRINGS = r"^[ \t\r\n{}\[\]:,0-9+\-.Eaeflnrstu]*+\z"
 
 
 def decode_utf8(value: Column | str) -> Column:
@@ -40,12 +42,15 @@ def is_json_object(text: Column) -> Column:
     once as the only value of an object exposes trailing content: text after
     the object either closes the wrapper early (``]`` in the array, ``}`` in
     the object) or adds an element or key, and no trailing text passes both.
+    The readers also allow single quotes and raw control characters in strings;
+    such text is left over once all proper strings are taken out.
     """
     as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     as_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))))
     root_keys = F.json_object_keys(text)
+    proper = F.regexp_replace(text, STRICT_STRING, "").rlike(OUTSIDE_STRINGS)
     return F.coalesce(
-        (as_array == 1) & (as_object == 1) & root_keys.isNotNull(), F.lit(False))
+        proper & (as_array == 1) & (as_object == 1) & root_keys.isNotNull(), F.lit(False))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -85,7 +90,12 @@ def encode_event(eventid: Column, userid: Column, url: Column, event_timestamp:
 
     The event time is written in UTC with all six fraction digits and no zone.
     """
-    ts_text = F.date_format(F.to_utc_timestamp(event_timestamp, F.current_timezone()), EVENT_TIME_FORMAT)
+    # Counted from the epoch on a clock without zone, since a session's zone may lack an hour of the day.
+    micros = F.unix_micros(event_timestamp)
+    seconds = F.floor(micros / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    clock = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
+    ts_text = F.concat(F.substring(clock, 1, 10), F.lit("T"), F.substring(clock, 12, 8), F.lit("."),
+                       F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"))
     return F.to_json(
         F.struct(eventid.alias("eventid"), userid.alias("userid"), url.alias("url"),
                  ts_text.alias("timestamp"), action.alias("action")),

@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Signup times: a date, optionally followed by a space or 'T' and a time.
-SIGNUP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
+SIGNUP_PATTERN = r"^(?!0000)(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?\z"
 # Decimal text: optional sign, digits, optionally a point and more digits.
-DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 # Integer text: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -3,9 +3,8 @@
 Ids match as exact text (case and spaces significant) and only within one
 snapshot_date.  The dimension side is unique per (snapshot_date, id), so each
 join is many-to-one.  Order volume is skewed (one buyer and one product are
-far more frequent than the rest), so :func:`skew_safe_join` splits hot keys
-off and joins them by broadcasting their few dimension rows, while the rest
-takes an ordinary shuffle join.
+far more frequent than the rest); Spark's adaptive execution splits such a
+partition of the orders and joins each slice to the same few dimension rows.
 """
 
 from __future__ import annotations
@@ -13,68 +12,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more fact rows than this is joined on the broadcast path.
-HOT_KEY_ROWS = 1_000_000
 
-
-def skew_safe_join(facts: DataFrame, dims: DataFrame, keys: list[str], how: str = "inner",
-                   hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Many-to-one equi-join of ``facts`` to ``dims`` (unique on ``keys``), robust to hot keys.
-
-    Keys with more than ``hot_key_rows`` fact rows are "hot".  There are at
-    most ``rows(facts) / hot_key_rows`` of them, and ``dims`` has one row per
-    key, so the hot dimension rows have that same proven bound and are
-    broadcast; hot facts are then joined where they lie, without a shuffle.
-    All other keys take the ordinary shuffle join.  ``hot_key_rows=None``
-    skips the split and leaves skew to adaptive execution.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("skew_safe_join supports inner and left joins")
-    if hot_key_rows is None:
-        return facts.join(dims, keys, how)
-    hot = (facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > hot_key_rows).select(*keys))
-    hot_facts = facts.join(F.broadcast(hot), keys, "left_semi")
-    cold_facts = facts.join(F.broadcast(hot), keys, "left_anti")
-    hot_dims = dims.join(F.broadcast(hot), keys, "left_semi")
-    return (hot_facts.join(F.broadcast(hot_dims), keys, how)
-            .unionByName(cold_facts.join(dims, keys, how)))
-
-
-def orders_with_users(orders: DataFrame, users: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def orders_with_users(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Clean orders with their user's signup_date and country, same day, inner join."""
     dims = users.select("snapshot_date", "user_id", "signup_date", "country")
-    return skew_safe_join(orders, dims, ["snapshot_date", "user_id"], "inner", hot_key_rows).select(
+    return orders.join(dims, ["snapshot_date", "user_id"]).select(
         "snapshot_date", "order_id", "user_id", "product_id", "quantity", "total_amount",
         "signup_date", "country")
 
 
-def orders_with_products(orders: DataFrame, products: DataFrame,
-                         hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def orders_with_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Clean orders with their product's category and price, same day, inner join."""
     dims = products.select("snapshot_date", "product_id", "category", "price")
-    return skew_safe_join(orders, dims, ["snapshot_date", "product_id"], "inner", hot_key_rows).select(
+    return orders.join(dims, ["snapshot_date", "product_id"]).select(
         "snapshot_date", "order_id", "user_id", "product_id", "quantity", "total_amount",
         "category", "price")
 
 
-def orders_joined(orders: DataFrame, users: DataFrame, products: DataFrame,
-                  hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def orders_joined(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Clean orders that have both a clean user and a clean product that day, with their attributes."""
-    with_users = orders_with_users(orders, users, hot_key_rows)
     dims = products.select("snapshot_date", "product_id", "category", "price")
-    return skew_safe_join(with_users, dims, ["snapshot_date", "product_id"], "inner", hot_key_rows)
+    return orders_with_users(orders, users).join(dims, ["snapshot_date", "product_id"])
 
 
-def orphan_orders(orders: DataFrame, users: DataFrame, products: DataFrame,
-                  hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def orphan_orders(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Clean orders the inner joins would drop, with which lookups failed."""
     user_keys = users.select("snapshot_date", "user_id", F.lit(True).alias("_has_user"))
     product_keys = products.select("snapshot_date", "product_id", F.lit(True).alias("_has_product"))
-    flagged = skew_safe_join(
-        skew_safe_join(orders.select("snapshot_date", "order_id", "user_id", "product_id"),
-                       user_keys, ["snapshot_date", "user_id"], "left", hot_key_rows),
-        product_keys, ["snapshot_date", "product_id"], "left", hot_key_rows)
+    flagged = (orders.select("snapshot_date", "order_id", "user_id", "product_id")
+               .join(user_keys, ["snapshot_date", "user_id"], "left")
+               .join(product_keys, ["snapshot_date", "product_id"], "left"))
     missing_user = F.col("_has_user").isNull()
     missing_product = F.col("_has_product").isNull()
     return (flagged.where(missing_user | missing_product)

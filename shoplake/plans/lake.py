@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import clicks
+from shoplake.plans import orders_fact
 from shoplake.session import run_folder
+from shoplake.sinks.tables import DayPartitionedTable
 from shoplake.sources import landed_csv, tables, topic
 from shoplake.streaming import archive
 from shoplake.streaming.queries import watch
@@ -49,7 +51,9 @@ def land_snapshots(spark: SparkSession, tables_dir: str, root: str,
     with ThreadPoolExecutor(LANDING_THREADS) as pool:
         list(pool.map(land, plan))
     manifest = counts.withColumn("schema_version", F.lit(SCHEMA_VERSION))
-    manifest.write.mode("overwrite").partitionBy("table_name").parquet(f"{root.rstrip('/')}/_manifest")
+    # Days landed earlier stay in the manifest; a day landed again replaces its rows.
+    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("table_name", "snapshot_date").parquet(f"{root.rstrip('/')}/_manifest"))
     return spark.read.parquet(f"{root.rstrip('/')}/_manifest").select("table_name", "snapshot_date", "row_count")
 
 
@@ -81,6 +85,18 @@ def snapshot_for_date(spark: SparkSession, tables_dir: str, day: dt.date | None
     return landed_csv.read_day(spark, root, day, "Orders")
 
 
+def orders_fact_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every day's extracts as CSV, then build fact_orders of all days from those files alone."""
+    folder = run_folder(spark, "orders_fact_from_landing")
+    root = f"{folder}/raw-data"
+    land_snapshots(spark, tables_dir, root)
+    users, products, orders = (landed_csv.read_all_days(spark, root, name) for name in ("Users", "Products", "Orders"))
+    orders_fact.left_out_report(users, products, orders).write.parquet(f"{folder}/left_out_report")
+    table = DayPartitionedTable(spark, f"{folder}/fact_orders", orders_fact.DAILY_FACT_SCHEMA)
+    table.write_days(orders_fact.fact_rows(users, products, orders), orders_fact.extract_days(orders))
+    return table.read()
+
+
 def ingest(spark: SparkSession, tables_dir: str, messages: DataFrame, folder: str) -> DataFrame:
     """Land the extracts, then archive the topic, then write and return the ingest manifest.
 

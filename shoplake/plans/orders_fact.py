@@ -32,8 +32,7 @@ FACT_SCHEMA = T.StructType([
 DAILY_FACT_SCHEMA = T.StructType([T.StructField("snapshot_date", T.DateType()), *FACT_SCHEMA.fields])
 
 
-def fact_rows(users: DataFrame, products: DataFrame, orders: DataFrame, days: list[dt.date] | None = None,
-              hot_key_rows: int | None = joins.HOT_KEY_ROWS) -> DataFrame:
+def fact_rows(users: DataFrame, products: DataFrame, orders: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
     """snapshot_date plus the fact_orders columns, for ``days`` (all days when None).
 
     The day filter is applied to the raw scans, so Parquet skips the other
@@ -43,7 +42,7 @@ def fact_rows(users: DataFrame, products: DataFrame, orders: DataFrame, days: li
         keep = F.col("snapshot_date").isin(list(days))
         users, products, orders = users.where(keep), products.where(keep), orders.where(keep)
     joined = joins.orders_joined(cleaning.clean_orders(orders), cleaning.clean_users(users),
-                                 cleaning.clean_products(products), hot_key_rows)
+                                 cleaning.clean_products(products))
     joined = joined.withColumnRenamed("price", "product_price")
     return contracts.conform(joined, contracts.FACT_ORDERS, extra=["snapshot_date"])
 

@@ -85,9 +85,13 @@ def page_views_warehouse_append(spark: SparkSession, tables_dir: str, fmt: str =
     """Each micro-batch's changed counts appended through a connector, batch_id first, read back."""
     folder = run_folder(spark, "page_views_warehouse_append")
     opts = options or {"path": f"{folder}/fact_page_views"}
+    if options is None:
+        connectors.write_connector(spark.createDataFrame([], pv.CHANGE_SCHEMA), fmt, opts, "append")
     q = start_foreach_batch(pv.count_stream(topic.table_stream(spark, tables_dir)), "page_views_warehouse",
                             f"{folder}/_checkpoints/warehouse",
-                            pv.change_log_handler(lambda rows, b: connectors.write_connector(rows, fmt, opts, "append")))
+                            pv.change_log_handler(pv.append_missing(
+                                lambda: connectors.read_connector(spark, fmt, opts),
+                                lambda rows: connectors.write_connector(rows, fmt, opts, "append"))))
     watch([q])
     return connectors.read_connector(spark, fmt, opts)
 
@@ -116,7 +120,7 @@ def click_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message's raw payload archived as text lines by arrival date, read back."""
     folder = run_folder(spark, "click_archive_stream")
     q = archive.start_archive(topic.table_stream(spark, tables_dir), f"{folder}/archive",
-                              f"{folder}/_checkpoints/archive", max_lines_per_file=50)
+                              f"{folder}/_checkpoints/archive")
     watch([q])
     return archive.read_archive(spark, f"{folder}/archive")
 

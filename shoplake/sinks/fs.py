@@ -6,6 +6,8 @@ Hadoop URI (local, HDFS, object stores) the cluster is configured for.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,18 +30,29 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+    finally:
+        source.close()
+
+
 def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     """Create the file ``path`` holding ``text``; False if it already exists.
 
-    A new file is made visible whole, so a marker is either there with its
-    content or not there at all.
+    The text is written under another name first and then renamed, so a marker
+    is either there with its content or not there at all.
     """
     fs, p = _fs(spark, path)
     if fs.exists(p):
         return False
-    out = fs.create(p, False)
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(new, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    return bool(fs.rename(new, p))

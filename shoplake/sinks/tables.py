@@ -8,10 +8,10 @@ jobs need:
   ``_commits/N`` after Spark has committed its files.  A run stopped midway
   leaves an uncommitted folder that readers never see; the previous content
   stays current.  Replacing and merging write a new version.
-* :class:`DayPartitionedTable` keeps one folder per day and replaces only the
-  days it is given (dynamic partition overwrite).  A day counts as complete
-  once its marker ``_complete/<day>`` exists, which is created after the
-  day's files are committed; readers see complete days only.
+* :class:`DayPartitionedTable` keeps rows by day and replaces whole days.
+  Each write has a folder of its own, ``data/write=N``; the marker
+  ``_commits/N`` lists its days and is created after the files are committed.
+  A day is read from the last committed write that lists it.
 
 On object stores without atomic renames a table format (Delta Lake, Iceberg)
 gives the same guarantees through its own commit log; the formats plug in
@@ -85,33 +85,44 @@ class DayPartitionedTable:
         self.schema = schema
         self.day_column = day_column
 
-    def _marker(self, day: dt.date) -> str:
-        return f"{self.path}/_complete/{self.day_column}={day.isoformat()}"
+    def _current(self) -> dict[dt.date, str]:
+        """The write that holds each complete day: the last committed one that names it."""
+        commits = f"{self.path}/_commits"
+        return {dt.date.fromisoformat(day): name
+                for name in fs.list_names(self.spark, commits) if name.isdigit()
+                for day in fs.read_text(self.spark, f"{commits}/{name}").split()}
 
     def complete_days(self) -> list[dt.date]:
-        prefix = f"{self.day_column}="
-        return sorted(dt.date.fromisoformat(n[len(prefix):])
-                      for n in fs.list_names(self.spark, f"{self.path}/_complete") if n.startswith(prefix))
+        return sorted(self._current())
+
+    def next_write(self) -> str:
+        """Name of a write that no earlier one used, stopped ones included."""
+        used = [n.removeprefix("write=") for n in fs.list_names(self.spark, f"{self.path}/data")]
+        return f"{max([int(n) for n in used if n.isdigit()] + [0]) + 1:010d}"
 
     def write_days(self, df: DataFrame, days: list[dt.date]) -> None:
-        """Replace the partitions of ``days`` with the rows of ``df`` for those days, then mark them complete.
+        """Replace the rows of ``days`` with those of ``df``; days without rows in ``df`` become empty.
 
-        Days of ``days`` without rows in ``df`` are marked complete and empty.
-        Other partitions are left untouched.
+        New files are written beside the old ones, and one marker then makes all
+        of ``days`` point to them.  Until then, and after a stopped write, readers
+        see the table as it was.
         """
         if not days:
             return
-        rows = df.where(F.col(self.day_column).isin(list(days)))
-        (rows.select(*self.schema.fieldNames())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.day_column).parquet(f"{self.path}/data"))
-        for d in days:
-            fs.create_marker(self.spark, self._marker(d))
+        write = self.next_write()
+        rows = df.where(F.col(self.day_column).isin(list(days))).select(*self.schema.fieldNames())
+        rows.write.partitionBy(self.day_column).parquet(f"{self.path}/data/write={write}")
+        text = "\n".join(d.isoformat() for d in days)
+        if not fs.create_marker(self.spark, f"{self.path}/_commits/{write}", text):
+            raise RuntimeError(f"write {write} of {self.path} was committed by another writer")
 
     def read(self) -> DataFrame:
-        """Rows of the complete days only; partitions of unfinished runs stay invisible."""
-        days = self.complete_days()
-        if not days or not fs.exists(self.spark, f"{self.path}/data"):
+        """Rows of the complete days, each from the write that holds it."""
+        current = self._current()
+        filled = {w: set(fs.list_names(self.spark, f"{self.path}/data/write={w}")) for w in set(current.values())}
+        folders = [f"{self.path}/data/write={w}/{name}" for d, w in current.items()
+                   if (name := f"{self.day_column}={d.isoformat()}") in filled[w]]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(f"{self.path}/data")
-        return df.where(F.col(self.day_column).isin(days)).select(*self.schema.fieldNames())
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*self.schema.fieldNames())

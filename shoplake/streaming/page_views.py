@@ -18,11 +18,13 @@ from pyspark.sql import types as T
 
 from shoplake.operators import clicks, contracts
 from shoplake.sinks import connectors, fs
+from shoplake.sinks.tables import DayPartitionedTable
 
 PAGE_VIEW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("url", T.StringType()), T.StructField("view_count", T.LongType()),
 ])
+CHANGE_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), *PAGE_VIEW_SCHEMA.fields])
 WATERMARK = "1 minute"
 WINDOW = "1 minute"
 
@@ -35,57 +37,36 @@ def count_stream(messages: DataFrame, key: str = "url", count_name: str = "view_
 
 
 class KeyedWindowTable:
-    """A table keyed by (window_start, key column), stored in one folder per UTC day of window_start.
+    """A table keyed by (window_start, key column), stored by UTC day of window_start.
 
-    :meth:`upsert` sets the given rows' values: it rewrites only the days the
-    rows touch, from the old rows of those days that the update does not
-    replace plus the update.  The new content is checkpointed before it
-    replaces the old, since it is computed from the files it replaces.
+    :meth:`upsert` sets the given rows' values: it writes anew only the days the
+    rows touch, from the rows of those days that the update does not replace
+    plus the update.  A stopped write leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = PAGE_VIEW_SCHEMA,
                  key: str = "url"):
-        self.spark = spark
-        self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
-        self.stored = T.StructType([*schema.fields, T.StructField("window_day", T.DateType())])
+        stored = T.StructType([*schema.fields, T.StructField("window_day", T.DateType())])
+        self.days = DayPartitionedTable(spark, path, stored, "window_day")
 
-    def _data(self) -> str:
-        return f"{self.path}/data"
+    def read(self) -> DataFrame:
+        return self.days.read().select(*self.schema.fieldNames())
 
-    def read(self, with_day: bool = False) -> DataFrame:
-        if not fs.exists(self.spark, self._data()):
-            return self.spark.createDataFrame([], self.stored if with_day else self.schema)
-        df = self.spark.read.schema(self.stored).parquet(self._data())
-        return df if with_day else df.select(*self.schema.fieldNames())
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.fieldNames()).withColumn("window_day", clicks.utc_date(F.col("window_start")))
 
     def upsert(self, rows: DataFrame) -> None:
-        update = rows.select(*self.schema.fieldNames()).withColumn(
-            "window_day", clicks.utc_date(F.col("window_start"))).checkpoint()
+        update = self._with_day(rows)
         days = [r[0] for r in update.select("window_day").distinct().collect()]
-        if not days:
-            return
-        current = self.read(with_day=True).where(F.col("window_day").isin(days))
-        keys = ["window_start", self.key]
-        kept = current.join(update.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(update).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_day").parquet(self._data()))
+        current = self.days.read().where(F.col("window_day").isin(days))
+        kept = current.join(update.select("window_start", self.key), ["window_start", self.key], "left_anti")
+        self.days.write_days(kept.unionByName(update), days)
 
     def replace_days(self, rows: DataFrame, days: list[dt.date]) -> None:
         """Replace every row of ``days`` by ``rows`` (rows of other days are ignored)."""
-        update = (rows.select(*self.schema.fieldNames())
-                  .withColumn("window_day", clicks.utc_date(F.col("window_start")))
-                  .where(F.col("window_day").isin(days)))
-        present = {r[0] for r in update.select("window_day").distinct().collect()}
-        empty_days = [d for d in days if d not in present]
-        update.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("window_day").parquet(self._data())
-        for d in empty_days:
-            # A day with no rows left: overwrite its folder with an empty file set.
-            (self.spark.createDataFrame([], self.schema).write.mode("overwrite")
-             .parquet(f"{self._data()}/window_day={d.isoformat()}"))
+        self.days.write_days(self._with_day(rows), days)
 
 
 class BatchLog:
@@ -138,13 +119,21 @@ def change_log_handler(write, contract: contracts.TableContract = contracts.FACT
     return handle
 
 
-def jdbc_change_log_writer(spark: SparkSession, url: str, table: str, properties: dict):
-    """Append to a JDBC change log, skipping a batch id the table already holds."""
+def append_missing(read, append, keys: tuple[str, ...] = ("window_start", "url")):
+    """A change-log writer that appends only the rows of a batch that the target does not hold yet.
+
+    ``read()`` gives the target and ``append(rows)`` adds to it.  A batch that was
+    written before, in full or in part, then stands there once.
+    """
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        seen = spark.read.jdbc(url, f"(SELECT batch_id FROM {table} WHERE batch_id = {int(batch_id)}) s",
-                               properties=properties)
-        if seen.limit(1).count() == 0:
-            connectors.append_jdbc(rows, url, table, properties)
+        held = read().where(F.col("batch_id") == batch_id).select(*keys)
+        append(rows.join(held, list(keys), "left_anti").select(*rows.columns))
 
     return write
+
+
+def jdbc_change_log_writer(spark: SparkSession, url: str, table: str, properties: dict):
+    """Append each batch to an existing JDBC table, once however often it is replayed."""
+    return append_missing(lambda: connectors.read_jdbc(spark, url, table, properties),
+                          lambda rows: connectors.append_jdbc(rows, url, table, properties))

@@ -12,17 +12,6 @@ def bag(df):
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
 
-def test_hot_key_split_gives_the_plain_join(spark, odd_dir):
-    users = cleaning.clean_users(tables.read_users(spark, odd_dir))
-    products = cleaning.clean_products(tables.read_products(spark, odd_dir))
-    orders = cleaning.clean_orders(tables.read_orders(spark, odd_dir))
-    plain = joins.orders_joined(orders, users, products, hot_key_rows=None)
-    split = joins.orders_joined(orders, users, products, hot_key_rows=2)
-    assert bag(split) == bag(plain)
-    assert bag(joins.orphan_orders(orders, users, products, hot_key_rows=2)) == \
-        bag(joins.orphan_orders(orders, users, products, hot_key_rows=None))
-
-
 def test_orphans_are_what_the_join_drops(spark, odd_dir):
     users = cleaning.clean_users(tables.read_users(spark, odd_dir))
     products = cleaning.clean_products(tables.read_products(spark, odd_dir))

@@ -8,7 +8,6 @@ the pair of least rank, as byte-pair encoding asks.
 
 from __future__ import annotations
 
-import base64
 import struct
 from functools import lru_cache
 
@@ -20,27 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shoplake.llm.tokens import WordEncoder
+from shoplake.llm.tokens import SPLIT, WordEncoder, read_ranks
 
-#: How a text is split before merging; white space is meant as Unicode defines it.
-SPLIT = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
-    r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
-)
 #: Bytes are written as the letters from here on, none of which is white space.
 FIRST_LETTER = 0x100
 _LETTERS = {b: FIRST_LETTER + b for b in range(256)}
 
 
-def read_ranks(path: str) -> list[bytes]:
-    """The tokens of a rank file (base64 token and rank on each line), in order of rank."""
-    with open(path, "rb") as lines:
-        ranked = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, filter(bytes.strip, lines)))
-    if [rank for rank, _ in ranked] != list(range(len(ranked))):
-        raise ValueError("ranks must run from 0 without gaps")
-    return [token for _, token in ranked]
-
-
 def _letters(data: bytes) -> str:
     return data.decode("latin-1").translate(_LETTERS)
 
@@ -69,10 +54,11 @@ def model_of(tokens: list[bytes]) -> bytes:
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> WordEncoder:
+    split_text = regex.compile(SPLIT).findall
     model = sentencepiece.SentencePieceProcessor(model_proto=model_of(read_ranks(path)))
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [SPLIT.findall(t) for t in texts]
+        split = [split_text(t) for t in texts]
         ids = iter(model.encode([_letters(p.encode()) for parts in split for p in parts], num_threads=1))
         return [np.array([i for _ in parts for i in next(ids)], "<u4").tobytes() for parts in split]
 

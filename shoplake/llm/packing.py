@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shoplake.llm import text_arrays as ta
-from shoplake.llm.tokens import library_encoder
+from shoplake.llm.tokens import rank_encoder
 
 #: Dimensions of the projection and bits for each; together they fit a long.
 DIMENSIONS, BITS = 4, 12
@@ -118,11 +118,11 @@ class _Packer:
         return out
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id",
+def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id",
          text_col: str = "text") -> DataFrame:
     """Encode all documents and pack them into sequences of at most ``length`` tokens.
 
-    ``tokenizer`` is the path of a vocabulary file on every executor.  Each text
+    ``ranks`` is the path of a byte-pair rank file on every executor.  Each text
     is followed by ``end_id``; a null text counts as empty.  Returns one row per
     piece: ``id_col``, ``start`` (the document's tokens before it), ``length``,
     ``ids`` (unsigned 32-bit, little-endian), ``doc_tokens``, ``sequence_id``
@@ -132,7 +132,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, i
     kind = docs.schema[id_col].dataType
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer)
+        encoder = rank_encoder(ranks)
         packer = _Packer(length, TaskContext.get().partitionId() << 40)
         id_type = None
 

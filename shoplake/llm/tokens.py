@@ -7,18 +7,24 @@ and equal pieces always have equal ids.
 
 from __future__ import annotations
 
+import base64
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import tiktoken
 
 #: Pieces remembered by a Python worker; the memory is emptied when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Texts where a cut could fall inside a run of white space, or where libraries differ on what white space is.
 _UNSAFE = re.compile("\\s \\s|[\x1c-\x1f\x85\u180e]")
+#: How a text is split before pairs are merged; white space is meant as Unicode defines it.
+SPLIT = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
+    r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
+)
 
 
 class WordEncoder:
@@ -53,13 +59,18 @@ class WordEncoder:
         return out
 
 
-@lru_cache(maxsize=2)
-def library_encoder(path: str) -> WordEncoder:
-    """Encode with the ``tokenizers`` library and a vocabulary file, without special tokens, to unsigned 32-bit ids."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+def read_ranks(path: str) -> list[bytes]:
+    """The tokens of a rank file (base64 token and rank on each line), in order of rank."""
+    with open(path, "rb") as lines:
+        ranked = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, filter(bytes.strip, lines)))
+    if [rank for rank, _ in ranked] != list(range(len(ranked))):
+        raise ValueError("ranks must run from 0 without gaps")
+    return [token for _, token in ranked]
 
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordEncoder(encode)
+@lru_cache(maxsize=2)
+def rank_encoder(path: str) -> WordEncoder:
+    """Encode by a rank file, without special tokens, to unsigned 32-bit ids."""
+    ranks = {token: rank for rank, token in enumerate(read_ranks(path))}
+    one = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return WordEncoder(lambda texts: [array("I", one(t)).tobytes() for t in texts])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import text_arrays as ta
-from shoplake.llm.storage import stored
+from shoplake.llm.storage import bound_batches, stored
 
 SHINGLE = 5
 #: Bins of a fingerprint and bits kept of each; both are powers of two.
@@ -147,6 +147,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words have an empty fingerprint and are like each other only.  Rows with
     the same id are ordered by text, those without an id come first.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")

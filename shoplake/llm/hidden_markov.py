@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm import text_arrays as ta
-from shoplake.llm.storage import stored
+from shoplake.llm.storage import bound_batches, stored
 
 STATES = 8
 #: Word classes by ending, and frequent words with a class of their own; class 0 is the end of a text.
@@ -200,6 +200,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     word frequencies) and ``score`` (log10 chance under the model).  A null text
     counts as empty.  Rows with a null ``training`` are not learned from.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(training, F.lit(False)).alias("training"))

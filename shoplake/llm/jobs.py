@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.llm import (
     byte_bpe, fingerprints, hidden_markov, order_minhash, outliers, packing, page_text, quality_model, repeated_passages, suffix_runs,
 )
+from shoplake.llm.storage import bound_batches
 from shoplake.sources.tables import read_table
 
 
@@ -47,6 +48,7 @@ def earlier_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the bytes they decode to."""
+    bound_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),

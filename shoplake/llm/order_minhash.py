@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from shoplake.llm import text_arrays as ta
 from shoplake.llm.components import components
-from shoplake.llm.storage import stored
+from shoplake.llm.storage import bound_batches, stored
 
 SHINGLE, SIMILAR = 5, 0.8
 #: Sketches of a document and shingles in each.  At similarity 0.8 a pair misses all sketches about once in 100,000.
@@ -154,6 +154,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document of each class.  Texts without words are copies of each other.  A
     document without an id stays unless a document with an id has its text.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), _sketches(F.col(text_col)).alias("s")).select("id", "s.*")
     rows = stored(rows, "sketches")
     same = ["same_a", "same_b", "shingles"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplake.llm import text_arrays as ta
-from shoplake.llm.storage import stored
+from shoplake.llm.storage import bound_batches, stored
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
 SYMBOLS = b"#*$%&|<>"
@@ -180,6 +180,7 @@ def judge(docs: DataFrame, text_col: str = "text", by: tuple[str, ...] = ("lang"
     ``1 / REJECTED``.  Null and empty texts fail the base rule; a null language
     or source is a group of its own.  ``keep`` names the columns to return.
     """
+    bound_batches(docs.sparkSession)
     own = [c for c in docs.columns if keep is None or c in keep]
     names = [f"_own{i}" for i in range(len(own))]
     group = F.to_json(F.array(*(F.col(c).cast("string") for c in by))) if by else F.lit("")

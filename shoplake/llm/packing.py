@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shoplake.llm import text_arrays as ta
+from shoplake.llm.storage import bound_batches
 from shoplake.llm.tokens import rank_encoder
 
 #: Dimensions of the projection and bits for each; together they fit a long.
@@ -128,6 +129,7 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1, id_co
     ``ids`` (unsigned 32-bit, little-endian), ``doc_tokens``, ``sequence_id``
     and ``offset`` (where in the sequence it lies).
     """
+    bound_batches(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
     kind = docs.schema[id_col].dataType
 

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm import text_arrays as ta
+from shoplake.llm.storage import bound_batches
 
 #: Number of hashed vectors and their length.
 BUCKETS, DIMENSIONS = 1 << 17, 8
 #: Labelled documents that training reads at most; enough for a few kinds of poor text in several languages.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 2000
 EPOCHS, RATE = 5, 4.0
 #: All pairs of a word with itself share this feature, so that stuttering is learned once for all words.
 SAME_WORD_TWICE = 0
@@ -139,6 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, id_c
 
 def with_score(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
     """Add the chance, 0 to 1, that each whole text is good; null and empty texts get the model's prior chance."""
+    bound_batches(docs.sparkSession)
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

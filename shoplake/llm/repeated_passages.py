@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoplake.llm import text_arrays as ta
+from shoplake.llm.storage import bound_batches
 
 #: Words of a window, and of the phrase that anchors it.
 WINDOW, PHRASE = 35, 10
@@ -214,6 +215,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     judged on the input, also within one document, and all their copies go.
     Null texts have no words.  Rows that repeat a document are copies of it.
     """
+    bound_batches(docs.sparkSession)
     id_type = docs.schema[id_col].dataType
     # Just these columns, so that all joins with the texts share one exchange of them; "" stands for a null id.
     docs = docs.select(F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit("")).alias("_id"),

@@ -6,11 +6,22 @@ read again rather than computed again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.session import run_folder
 
 
+#: Rows that Python tasks get at a time; texts are long, and Spark's default of 10,000 rows may not fit.
+BATCH_ROWS = 1000
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session send texts to Python tasks in small batches; a smaller setting stays."""
+    if not 0 < int(spark.conf.get(_ROWS_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_ROWS_SETTING, BATCH_ROWS)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's checkpoint folder and return the table read back."""
     path = run_folder(df.sparkSession, name)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm import text_arrays as ta
+from shoplake.llm.storage import bound_batches
 
 #: Bytes of a repeated string, and of the phrase that anchors it.
 WINDOW, PHRASE = 50, 26
@@ -189,6 +190,7 @@ def without_earlier_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     input.  A null text counts as empty.  Ids are whole numbers; rows with the
     same id do not remove each other, and rows without an id come last.
     """
+    bound_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     parts = max(1, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)

@@ -70,7 +70,7 @@ def labelled_shingles(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
     """One bucket number for each sketch of a text."""
-    out, rows = [], max(1, (1 << 21) // len(shingles))
+    out, rows = [], max(1, (1 << 19) // len(shingles))
     for at in range(0, SKETCHES, rows):
         ranks = (shingles ^ _FLIPS[at : at + rows]) * _FACTORS[at : at + rows]
         if len(shingles) > MINIMA:

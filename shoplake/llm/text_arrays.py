@@ -16,7 +16,7 @@ import pyarrow as pa
 
 U = np.uint64
 #: Bytes of text that are turned into arrays at a time; one longer text is taken alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 #: Word separators: the space and the control characters tab to carriage return.
 SEPARATORS = b" \t\n\v\f\r"
 

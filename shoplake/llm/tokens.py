@@ -11,7 +11,6 @@ import base64
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -68,7 +67,6 @@ def read_ranks(path: str) -> list[bytes]:
     return [token for _, token in ranked]
 
 
-@lru_cache(maxsize=2)
 def rank_encoder(path: str) -> WordEncoder:
     """Encode by a rank file, without special tokens, to unsigned 32-bit ids."""
     ranks = {token: rank for rank, token in enumerate(read_ranks(path))}

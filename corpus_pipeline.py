@@ -39,10 +39,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand more than once; documents without any keep their text as it is."""
-    cut = repeated_passages.without_repeats(docs)
-    changed = cut.where("n_removed > 0").select("doc_id", "kept_text")
-    text = F.coalesce("kept_text", "text")
-    return docs.join(changed.hint("merge"), "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+    cut = repeated_passages.without_repeats(docs, keep=("lang", "source"))
+    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -207,16 +207,17 @@ def _without(texts: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*both, whole], ["n_words", "n_removed", "kept"])
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop every word that lies in a 35-word passage standing anywhere else as well.
 
     Returns ``id_col``, ``text`` (as given), ``n_words``, ``n_removed`` and
     ``kept_text``, the words left over, joined by one space.  Passages are
     judged on the input, also within one document, and all their copies go.
     Null texts have no words.  Rows that repeat a document are copies of it.
+    ``keep`` names more columns to return; copies with one id get the same ones.
     """
     bound_batches(docs.sparkSession)
-    id_type = docs.schema[id_col].dataType
+    id_type, given = docs.schema[id_col].dataType, docs
     # Just these columns, so that all joins with the texts share one exchange of them; "" stands for a null id.
     docs = docs.select(F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit("")).alias("_id"),
                        F.xxhash64(text_col).alias("_text"), F.col(text_col).alias("text"))
@@ -238,7 +239,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .groupBy(*key).agg(F.collect_list(F.struct((F.col("first") + F.col("lo")).alias("lo"), (F.col("first") + F.col("hi")).alias("hi"))).alias("r"))
     )
     none = F.array().cast("array<long>")
-    cut = docs.join(ranges.hint("merge"), key, "left").select(
-        "_id", "text", _without("text", F.coalesce("r.lo", none), F.coalesce("r.hi", none)).alias("cut"))
+    found = docs.join(ranges.hint("merge"), key, "left")
+    if keep:  # joined by the same key, so the texts stay where they are
+        more = given.select(F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit("")).alias("_id"),
+                            F.xxhash64(text_col).alias("_text"), F.struct(*keep).alias("more"))
+        found = found.join(more.groupBy(*key).agg(F.min("more").alias("more")).hint("merge"), key)
+    else:
+        found = found.withColumn("more", F.lit(None))
+    cut = found.select(
+        "_id", "text", "more", _without("text", F.coalesce("r.lo", none), F.coalesce("r.hi", none)).alias("cut"))
     own_id = F.when(F.col("_id") != "", F.substring("_id", 2, 2**31 - 1).cast(id_type))
-    return cut.select(own_id.alias(id_col), "text", "cut.n_words", "cut.n_removed", F.col("cut.kept").alias("kept_text"))
+    return cut.select(own_id.alias(id_col), "text", "cut.n_words", "cut.n_removed", F.col("cut.kept").alias("kept_text"),
+                      *(F.col("more")[c].alias(c) for c in keep))

@@ -111,7 +111,9 @@ class DayPartitionedTable:
             return
         write = self.next_write()
         rows = df.where(F.col(self.day_column).isin(list(days))).select(*self.schema.fieldNames())
-        rows.write.partitionBy(self.day_column).parquet(f"{self.path}/data/write={write}")
+        # Rebalancing gathers a day's rows in few files and still splits a large day over several tasks.
+        (rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
+         .parquet(f"{self.path}/data/write={write}"))
         text = "\n".join(d.isoformat() for d in days)
         if not fs.create_marker(self.spark, f"{self.path}/_commits/{write}", text):
             raise RuntimeError(f"write {write} of {self.path} was committed by another writer")

@@ -53,6 +53,25 @@ def is_json_object(text: Column) -> Column:
         proper & (as_array == 1) & (as_object == 1) & root_keys.isNotNull(), F.lit(False))
 
 
+def top_level_fields(text: Column) -> Column:
+    """The fields of a valid JSON object as (field_name, value) entries in the order written.
+
+    Values are texts that still tell their type: strings start with ``~``,
+    everything else with the first character of its JSON.  The mark is put
+    into every string before parsing, names included, and taken off the names.
+    """
+    marked = F.regexp_replace(text, STRICT_STRING.replace('"', '"(', 1)[:-1] + ')"', '"~$1"')
+    entries = F.map_entries(F.from_json(marked, T.MapType(T.StringType(), T.StringType())))
+    return F.transform(entries, lambda e: F.struct(F.substring(e["key"], 2, 2**31 - 1).alias("field_name"), e["value"].alias("value")))
+
+
+def json_type(value: Column) -> Column:
+    """JSON type of a value that :func:`top_level_fields` gave."""
+    kinds = {"~": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+    named = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(F.try_element_at(named, F.substring(value, 1, 1)), F.lit("number")))
+
+
 def parse_event_time(text: Column) -> Column:
     """Event-time text to a timestamp; without a zone it is UTC, with one it is converted."""
     zoned = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))

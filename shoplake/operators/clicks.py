@@ -8,7 +8,9 @@ time and so does not depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import clicks as cf
@@ -129,6 +131,51 @@ def user_click_counts(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("clicks")))
 
 
+def sessions(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """userid, session_start, session_end, clicks, cart_adds, checkouts: visits separated by more than ``gap``.
+
+    Clicks within one stretch of the clock as long as ``gap`` always belong
+    together, so they are summed up first, before the shuffle.  Only these sums
+    are put in order per user, and their number is bounded by the time covered,
+    however busy a user is.  Events without a userid are left out.
+    """
+    length = F.lit(gap // dt.timedelta(microseconds=1))
+    at = F.unix_micros("event_timestamp")
+    sums = {"clicks": F.count(F.lit(1)), "cart_adds": F.count_if(F.col("action") == "add_to_cart"),
+            "checkouts": F.count_if(F.col("action") == "checkout")}
+    stretches = (events.where(F.col("userid").isNotNull())
+                 .groupBy("userid", (at - F.pmod(at, length)).alias("stretch"))
+                 .agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"),
+                      *[c.alias(n) for n, c in sums.items()]))
+    along = Window.partitionBy("userid").orderBy("stretch")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(along))
+    numbered = (stretches.withColumn("starts", F.coalesce((pause > length).cast("int"), F.lit(0)))
+                .withColumn("session", F.sum("starts").over(along)))
+    return (numbered.groupBy("userid", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                 *[F.sum(n).cast("bigint").alias(n) for n in sums])
+            .drop("session"))
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """topic, arrival_date, field_name, json_type, message_count: what the payloads of each day carry.
+
+    A name repeated in one payload counts by its last value.  Payloads that are
+    not one JSON object count under a null name and the type ``invalid``.
+    """
+    text = F.col("text")
+    decoded = messages.select("topic", utc_date(F.col("timestamp")).alias("arrival_date"), cf.decode_utf8("value").alias("text"))
+    fields = decoded.select("topic", "arrival_date", F.when(cf.is_json_object(text), cf.top_level_fields(text)).alias("fields"))
+    names = F.transform("fields", lambda f: f["field_name"])
+    last = F.filter("fields", lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["field_name"]))
+    found = fields.select("topic", "arrival_date", F.explode(last).alias("f")).select(
+        "topic", "arrival_date", "f.field_name", cf.json_type(F.col("f.value")).alias("json_type"))
+    invalid = fields.where(F.col("fields").isNull()).select(
+        "topic", "arrival_date", F.lit(None).cast("string").alias("field_name"), F.lit("invalid").alias("json_type"))
+    return (found.union(invalid).groupBy("topic", "arrival_date", "field_name", "json_type")
+            .agg(F.count(F.lit(1)).alias("message_count")))
+
+
 def page_views_by_country(events: DataFrame, users: DataFrame, size: str = "1 minute") -> DataFrame:
     """window_start, window_end, country, view_count, each click joined to its event day's users.
 

@@ -8,7 +8,7 @@ so merging a day twice, or days out of order, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,24 @@ def merge_dimension(current: DataFrame | None, updates: DataFrame, key: str, val
     if track_days:
         cols.append("days")
     return out.select(*cols)
+
+
+def merge_history(current: DataFrame | None, clean: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """key, valid_from, valid_to and values: which values held for a key from when to when.
+
+    ``clean`` holds the daily rows of any set of days, and ``current`` the
+    history stored so far.  A version starts with the first row whose values
+    differ from those before, and ends, itself not included, where the next one
+    starts.  Merging a day again changes nothing.  Days should be merged in
+    order: the history keeps changes only, so the values of a day that comes
+    late are taken to hold until the next change.
+    """
+    rows = clean.select(key, F.col("snapshot_date").alias("valid_from"), *values, F.lit(True).alias("is_new"))
+    if current is not None:
+        rows = current.select(key, "valid_from", *values, F.lit(False).alias("is_new")).union(rows)
+    in_order = Window.partitionBy(key).orderBy("valid_from", "is_new")
+    # A day sent again replaces what it said before.
+    rows = rows.withColumn("next", F.lead("valid_from").over(in_order)).where("next is null or next > valid_from")
+    held = F.struct(*values)
+    rows = rows.withColumn("before", F.lag(held).over(in_order)).where(~F.col("before").eqNullSafe(held))
+    return rows.withColumn("valid_to", F.lead("valid_from").over(in_order)).select(key, "valid_from", "valid_to", *values)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import cleaning, clicks, contracts
+from shoplake.operators import cleaning, clicks, contracts, conversion
+from shoplake.plans import orders_fact
 from shoplake.session import run_folder
 from shoplake.sources import tables
 
@@ -69,6 +70,24 @@ def user_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks.user_click_counts(_events(spark, tables_dir))
 
 
+def click_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits: when they began and ended, and what was put in the cart or checked out."""
+    return clicks.sessions(clicks.dedup_events(_events(spark, tables_dir)))
+
+
+def click_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types in the payloads of both click topics, per arrival day."""
+    return clicks.field_profile(tables.read_clicks(spark, tables_dir).unionByName(tables.read_app_clicks(spark, tables_dir)))
+
+
+def daily_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors of site and app, buyers and revenue per day and country."""
+    messages = tables.read_clicks(spark, tables_dir).unionByName(tables.read_app_clicks(spark, tables_dir))
+    users, products, orders = (read(spark, tables_dir) for read in (tables.read_users, tables.read_products, tables.read_orders))
+    return conversion.daily_conversion(clicks.parse_messages(messages), cleaning.clean_users(users),
+                                       orders_fact.fact_rows(users, products, orders))
+
+
 def page_views_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per minute per user country, users taken from the click's event day."""
     users = cleaning.clean_users(tables.read_users(spark, tables_dir))

@@ -35,6 +35,14 @@ def users_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merge_job(spark, "users_latest", clean, "user_id", USER_VALUES)
 
 
+def users_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every signup time and country a user had, and from when to when, merged into a stored history."""
+    clean = cleaning.clean_users(tables.read_users(spark, tables_dir))
+    table = VersionedTable(spark, f"{run_folder(spark, 'users_history')}/users_history")
+    table.merge(clean, lambda cur, upd: dimensions.merge_history(cur, upd, "user_id", USER_VALUES))
+    return table.read()
+
+
 def products_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current products: latest clean category and price per product, first and last day seen."""
     clean = cleaning.clean_products(tables.read_products(spark, tables_dir))

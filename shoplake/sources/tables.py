@@ -13,6 +13,7 @@ USERS = "shop_users"
 PRODUCTS = "shop_products"
 ORDERS = "shop_orders"
 CLICKS = "click_messages"
+APP_CLICKS = "app_clicks"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -36,19 +37,11 @@ def read_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ORDERS)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one large row group is read by a single task, which
-    then parses every payload alone.  Large inputs already come in many
-    splits and are left as they are, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """The click topic as a bounded table (one row per message)."""
-    return spread_small_scan(read_table(spark, folder, CLICKS))
+    return read_table(spark, folder, CLICKS)
+
+
+def read_app_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """The app's click topic as a bounded table, with the same columns."""
+    return read_table(spark, folder, APP_CLICKS)

@@ -8,7 +8,9 @@ the pair of least rank, as byte-pair encoding asks.
 
 from __future__ import annotations
 
+import re
 import struct
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +25,8 @@ from shoplake.llm.tokens import SPLIT, WordEncoder, read_ranks
 
 #: Bytes are written as the letters from here on, none of which is white space.
 FIRST_LETTER = 0x100
+#: Words whose ids a Python worker remembers; a million take about 160 MB.
+REMEMBERED = 1_000_000
 _LETTERS = {b: FIRST_LETTER + b for b in range(256)}
 
 
@@ -55,19 +59,21 @@ def model_of(tokens: list[bytes]) -> bytes:
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> WordEncoder:
     split_text = regex.compile(SPLIT).findall
+    one_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
     model = sentencepiece.SentencePieceProcessor(model_proto=model_of(read_ranks(path)))
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [split_text(t) for t in texts]
+        # A word of plain letters, with or without a space before it, is one match of the pattern.
+        split = [(t,) if one_word(t) else split_text(t) for t in texts]
         ids = iter(model.encode([_letters(p.encode()) for parts in split for p in parts], num_threads=1))
-        return [np.array([i for _ in parts for i in next(ids)], "<u4").tobytes() for parts in split]
+        return [array("I", next(ids) if len(parts) == 1 else [i for _ in parts for i in next(ids)]).tobytes() for parts in split]
 
-    return WordEncoder(encode)
+    return WordEncoder(encode, remembered=REMEMBERED)
 
 
 @lru_cache(maxsize=2)
-def _tokens(path: str) -> list[bytes]:
-    return read_ranks(path)
+def _tokens(path: str) -> np.ndarray:
+    return np.array(read_ranks(path), object)
 
 
 def encode(text: Column | str, ranks: str) -> Column:
@@ -83,7 +89,7 @@ def decode(ids: Column | str, ranks: str) -> Column:
     """The bytes that ids stand for; null for null."""
     @F.arrow_udf(BinaryType())
     def text(rows: pa.Array) -> pa.Array:
-        token = _tokens(ranks).__getitem__
-        return pa.array([None if r is None else b"".join(map(token, np.frombuffer(r, "<u4").tolist())) for r in rows.to_pylist()], pa.binary())
+        tokens = _tokens(ranks)
+        return pa.array([None if r is None else b"".join(tokens[np.frombuffer(r, "<u4")].tolist()) for r in rows.to_pylist()], pa.binary())
 
     return text(ids)

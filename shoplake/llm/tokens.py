@@ -17,8 +17,10 @@ import tiktoken
 
 #: Pieces remembered by a Python worker; the memory is emptied when it is full.
 REMEMBERED = 250_000
-#: Texts where a cut could fall inside a run of white space, or where libraries differ on what white space is.
-_UNSAFE = re.compile("\\s \\s|[\x1c-\x1f\x85\u180e]")
+#: A space within a longer run of white space, where a cut could fall.
+_INNER_SPACE = re.compile(r" (?=\s)(?<=\s )")
+#: Characters that only some libraries take for white space.
+_DOUBTFUL = "\x1c\x1d\x1e\x1f\x85\u180e"
 #: How a text is split before pairs are merged; white space is meant as Unicode defines it.
 SPLIT = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
@@ -26,11 +28,17 @@ SPLIT = (
 )
 
 
+def _whole(text: str) -> bool:
+    """Whether a text must be encoded in one piece."""
+    return any(c in text for c in _DOUBTFUL) or _INNER_SPACE.search(text) is not None
+
+
 class WordEncoder:
     """Encodes texts with ``encode``, which turns a list of texts into the bytes of their ids."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
         self.encode = encode
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
     def ids(self, texts: pa.Array) -> list[bytes]:
@@ -38,12 +46,12 @@ class WordEncoder:
         pieces, out = [], []
         for text in texts.to_pylist():
             text = text or ""
-            if _UNSAFE.search(text):
+            if _whole(text):
                 pieces.append([text])
                 continue
             first, *rest = text.split(" ")
             pieces.append([first, *[" " + x for x in rest]])
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known = {}
         at = 0
         while at < len(pieces):  # a part of the batch at a time, which bounds what is new at once

@@ -102,9 +102,9 @@ def dedup_events(events: DataFrame) -> DataFrame:
     """Keep one copy of each event (equal eventid and event time), the earliest to arrive.
 
     Ties on arrival time go to the smaller partition, then the smaller offset.
-    The choice is a ``min`` over a struct ordered that way: a partial
-    aggregate with no sort and no window, and groups are small since copies of
-    one event are few.
+    The choice is a ``min`` over a struct ordered that way, which Spark
+    computes by sorting before and after the shuffle; groups are small, since
+    copies of one event are few.
     """
     first = F.min(F.struct("arrival_ts", "partition", "offset", "userid", "url", "action"))
     kept = (events.groupBy("eventid", _copy_tag().alias("_tag"), "event_timestamp")

@@ -9,12 +9,18 @@ its shingles within a diagonal band matches at least 0.8 of all shingles.
 
 Equal texts are collapsed first.  In each bucket the members are compared with
 one hub, the text that shares most buckets with others, and those that differ
-from it with the hub of the rest; a bucket never yields all its pairs.
+from it with the hub of the rest and, if they are close to it, with a text
+linked to it.  This joins large groups without comparing all their pairs.
+
+Buckets that still hold several classes may hide links between them.  Their
+texts are split by their rarest shingles: two texts as alike as a link asks for
+must share one of them, so comparing the classes that meet there misses none.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +35,10 @@ from shoplake.llm.storage import bound_batches, stored
 SHINGLE, SIMILAR = 5, 0.8
 #: Sketches of a document and shingles in each.  At similarity 0.8 a pair misses all sketches about once in 100,000.
 SKETCHES, MINIMA = 16, 3
-#: How often the members of a bucket that differ from its hub get a hub of their own.
-ROUNDS = 2
+#: Texts at least this like a hub may be linked to a text that is linked to it: unlikeness adds up at most.
+CLOSE = 2 * SIMILAR - 1
+#: Counters for how many texts hold a shingle; shingles whose hashes start alike share one.
+COUNTER_BITS = 20
 
 _rng = np.random.default_rng(99)
 _FLIPS = _rng.integers(1, 2**63, (SKETCHES, 1), dtype=np.uint64)
@@ -146,6 +154,72 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "bucket").where("node <> hub")
 
 
+def _compared(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """How alike the texts of each pair ``(node, hub)`` are."""
+    asked = pairs.select("node", "hub").distinct()
+    both = asked.join(words.hint("merge"), "node").join(words.toDF("hub", "hub_words").hint("merge"), "hub")
+    return stored(both.select("node", "hub", _aligned("words", "hub_words").alias("likeness")), "compared")
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> ta.U(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of ``texts (node, class, words)``, so many that similar texts share one.
+
+    All texts order their shingles alike, from rare to common.  ``rest`` counts a
+    text's shingles from this one on, ``size`` all of them.  Shingles that no other text has are left out.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for block in ta.blocks(batch["words"]):
+                n += np.bincount(_counter(labelled_shingles(block)[0]), minlength=len(n))
+        at = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at])], ["counter", "n"])
+
+    found = texts.select("words").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    holders = np.zeros(1 << COUNTER_BITS, np.int64)
+    holders[found["counter"].to_numpy()] = found["n"].to_numpy()
+    held = texts.sparkSession.sparkContext.broadcast(holders)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in ta.blocks(batch["words"]):
+                values, bounds = labelled_shingles(block)
+                text, n = np.repeat(np.arange(len(block)), np.diff(bounds)), held.value[_counter(values)]
+                order = np.lexsort((values, n, text))
+                size = np.diff(bounds)[text]
+                rest = bounds[1:][text] - np.arange(len(values))
+                at = np.flatnonzero((rest >= SIMILAR * size - 1e-6) & (n[order] > 1))
+                rows = pa.array(text[at] + block.first)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["node"].take(rows), batch["class"].take(rows), pa.array(values[order][at].view(np.int64)), pa.array(rest[at]), pa.array(size[at])],
+                    ["node", "class", "shingle", "rest", "size"])
+
+    kind = texts.schema["node"].dataType.simpleString()
+    return stored(texts.select("node", "class", "words").mapInArrow(rarest, f"node {kind}, class {kind}, shingle long, rest long, size long"), "rare-shingles")
+
+
+def _pairs_between_classes(members: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
+    """All pairs from different classes that may be similar, among the texts of buckets with several classes."""
+    named = members.select("node", "bucket").join(classes, "node", "left").select("node", "bucket", F.coalesce("component", "node").alias("class"))
+    mixed = named.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("bucket")
+    texts = named.join(mixed, "bucket").select("node", "class").distinct().join(words.hint("merge"), "node")
+    rare = _rare_shingles(texts)
+    # Only texts outside a shingle's largest class look for partners, so a large class is never paired with itself.
+    sizes = rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+    largest = sizes.agg(F.max(F.struct("n", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
+    few = rare.join(largest.select("shingle", F.col("most.class").alias("largest")), "shingle").where("class <> largest")
+    few = few.select("shingle", F.col("node").alias("hub"), F.col("class").alias("hub_class"), F.col("rest").alias("hub_rest"), F.col("size").alias("hub_size"))
+    # What two texts share comes at or after the first shingle they share.
+    enough = F.least("rest", "hub_rest") >= SIMILAR / (1 + SIMILAR) * (F.col("size") + F.col("hub_size")) - 1e-6
+    pairs = rare.join(few, "shingle").where(F.col("class") != F.col("hub_class")).where(enough)
+    return pairs.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give every document the class of near copies it belongs to.
 
@@ -169,19 +243,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("words"))
     words = stored(words.join(wanted.hint("merge"), "node").groupBy("node").agg(F.min("words").alias("words")), "candidates")
 
-    links = None
-    for _ in range(ROUNDS):
-        pairs = _hub_pairs(members)
-        near = F.least("shingles", "hub_shingles") >= SIMILAR * F.greatest("shingles", "hub_shingles")
-        asked = pairs.where(near).select("node", "hub").distinct()
-        found = (
-            asked.join(words.hint("merge"), "node").join(words.toDF("hub", "hub_words").hint("merge"), "hub")
-            .select("node", "hub", _aligned("words", "hub_words").alias("likeness")).where(F.col("likeness") >= SIMILAR)
-        )
-        found = stored(found, "links")
-        links = found if links is None else links.union(found)
-        rest = pairs.join(found.select("node", "hub"), ["node", "hub"], "left_anti")
-        members = stored(rest.select("node", "shingles", "bucket", "shared"), "buckets")
+    near = F.least("shingles", "hub_shingles") >= SIMILAR * F.greatest("shingles", "hub_shingles")
+    linked = F.col("likeness") >= SIMILAR
+    pairs = _hub_pairs(members)
+    first = _compared(pairs.where(near), words)
+    judged = stored(pairs.join(first, ["node", "hub"], "left"), "judged")
+    others = judged.where(~F.coalesce(linked, F.lit(False))).select("node", "shingles", "bucket", "shared", "likeness")
+    partners = judged.where(linked).groupBy("bucket").agg(F.max(F.struct(F.xxhash64("node", "bucket"), "node", "shingles")).alias("p"))
+    partners = partners.select("bucket", F.col("p.node").alias("hub"), F.col("p.shingles").alias("hub_shingles"))
+    close = others.where(F.col("likeness") >= CLOSE).join(partners, "bucket")
+    second = _compared(_hub_pairs(others.drop("likeness")).where(near).select("node", "hub").union(close.where(near).select("node", "hub")), words)
+    links = first.union(second).where(linked)
+    edges = links.select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    links = links.union(_compared(_pairs_between_classes(members, components(edges), words), words).where(linked))
 
     links = links.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))

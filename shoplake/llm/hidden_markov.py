@@ -8,10 +8,11 @@ whatever the vocabulary, while every word's count still comes from all
 training text.
 
 Baum-Welch steps run over all training documents: each task adds up expected
-counts, Spark sums them, and the driver divides.  Their start is fitted on a few
-documents.  Word counts never meet in one place: documents are dealt to parts,
-each part asks for the counts of its distinct words, and the answers come back
-to the part that asked.
+counts, Spark sums them, and the driver divides.  They start from random
+emissions and end when the likelihood of the training text stops rising.  Word
+counts never meet in one place: documents are dealt to parts, each part asks for
+the counts of its distinct words, and the answers come back to the part that
+asked.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ STATES = 8
 #: Word classes by ending, and frequent words with a class of their own; class 0 is the end of a text.
 ENDINGS, FREQUENT = 1024, 1024
 CLASSES = 1 + ENDINGS + FREQUENT
-#: Documents that the first guess is fitted on, its steps, and the steps over all training documents.
-GUESS_DOCUMENTS, GUESS_STEPS, STEPS = 400, 20, 2
+#: Training ends when a step raises the log likelihood by a smaller share than this.
+LEAST_GAIN = 1e-5
 #: Training cuts long texts into segments of so many tokens; scoring never cuts.
 SEGMENT = 512
 #: Text bytes of a part.
@@ -99,13 +100,15 @@ def log_likelihood(classes: np.ndarray, bounds: np.ndarray, model: Model) -> np.
     return total
 
 
-def expected_counts(classes: np.ndarray, bounds: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of the states over some sequences (one Baum-Welch step)."""
+def expected_counts(classes: np.ndarray, bounds: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, moves and emissions of the states over some sequences (one Baum-Welch step), and their log likelihood."""
     emits = np.ascontiguousarray(model.emits.T)
-    ahead, steps, state = [], list(_lockstep(bounds)), None
+    ahead, steps, state, likelihood = [], list(_lockstep(bounds)), None, 0.0
     for who, at in steps:
         state = (model.start if state is None else state[: len(who)] @ model.moves) * emits[classes[at]]
-        state /= state.sum(axis=1)[:, None]
+        scale = state.sum(axis=1)
+        state /= scale[:, None]
+        likelihood += float(np.log(scale).sum())
         ahead.append(state)
     chance = np.zeros((len(classes), STATES))
     moves, back = np.zeros((STATES, STATES)), np.ones((0, STATES))
@@ -121,7 +124,7 @@ def expected_counts(classes: np.ndarray, bounds: np.ndarray, model: Model) -> tu
         here = ahead[t] * back
         chance[at] = here / here.sum(axis=1)[:, None]
     out = np.stack([np.bincount(classes, chance[:, k], CLASSES) for k in range(STATES)])
-    return chance[bounds[:-1][np.diff(bounds) > 0]].sum(axis=0), moves, out
+    return chance[bounds[:-1][np.diff(bounds) > 0]].sum(axis=0), moves, out, likelihood
 
 
 def _improved(model: Model, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
@@ -136,17 +139,6 @@ def _segments(bounds: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([bounds, *(np.arange(a, b, SEGMENT) for a, b in zip(bounds[:-1], bounds[1:], strict=True))]))
 
 
-def _guess(texts: pa.Array, model: Model) -> Model:
-    """Fit the states on a few documents, from a random start."""
-    model.emits = np.random.default_rng(11).dirichlet(np.ones(CLASSES), STATES)
-    parts = [(_classes(w, e, model.frequent), _segments(b)) for block in ta.blocks(texts, 4 << 20) for w, e, b in [_tokens(block)]]
-    for _ in range(GUESS_STEPS):
-        sums = [expected_counts(c, b, model) for c, b in parts]
-        if sums:
-            model = _improved(model, *(sum(x) for x in zip(*sums, strict=True)))
-    return model
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in ta.blocks(batch["text"], 4 << 20):
@@ -167,29 +159,32 @@ def fit(texts: DataFrame, counts: DataFrame) -> Model:
         class_size[r.ending if r.own_word is None else 1 + ENDINGS + np.searchsorted(frequent, r.own_word)] += r["size"]
     even = np.full((STATES, STATES), 0.05 / (STATES - 1))
     np.fill_diagonal(even, 0.95)
-    model = Model(np.full(STATES, 1 / STATES), even, np.empty(0), frequent, class_size)
-    some = texts.orderBy(F.xxhash64("text"), "text").limit(GUESS_DOCUMENTS).toArrow()["text"]
-    model = _guess(some.combine_chunks(), model)
-    for _ in range(STEPS):
+    model = Model(np.full(STATES, 1 / STATES), even, np.random.default_rng(11).dirichlet(np.ones(CLASSES), STATES), frequent, class_size)
+    before = -np.inf
+    while True:
         held = texts.sparkSession.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((STATES, 1 + STATES + CLASSES))
+            sums, total = np.zeros((STATES, 1 + STATES + CLASSES)), 0.0
             for batch in batches:
                 for block in ta.blocks(batch["text"], 4 << 20):
                     words, ending, bounds = _tokens(block)
-                    start, moves, emits = expected_counts(_classes(words, ending, held.value.frequent), _segments(bounds), held.value)
+                    start, moves, emits, likelihood = expected_counts(_classes(words, ending, held.value.frequent), _segments(bounds), held.value)
                     sums += np.hstack([start[:, None], moves, emits])
-            at = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums.ravel()[at])], ["cell", "n"])
+                    total += likelihood
+            cells = np.append(sums, total)
+            at = np.flatnonzero(cells)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(cells[at])], ["cell", "n"])
 
         cells = texts.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        sums = np.zeros(STATES * (1 + STATES + CLASSES))
+        sums = np.zeros(STATES * (1 + STATES + CLASSES) + 1)
         sums[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-        sums = sums.reshape(STATES, -1)
+        sums, likelihood = sums[:-1].reshape(STATES, -1), sums[-1]
         model = _improved(model, sums[:, 0], sums[:, 1 : 1 + STATES], sums[:, 1 + STATES :])
         held.unpersist()
-    return model
+        if likelihood - before <= LEAST_GAIN * abs(likelihood):
+            return model
+        before = likelihood
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

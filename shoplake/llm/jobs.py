@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (
-    byte_bpe, fingerprints, hidden_markov, order_minhash, outliers, packing, page_text, quality_model, repeated_passages, suffix_runs,
+    byte_bpe, collocations, fingerprints, hidden_markov, license_scan, order_minhash, outliers, packing, page_text, quality_model, repeated_passages, suffix_runs,
 )
 from shoplake.llm.storage import bound_batches
 from shoplake.sources.tables import read_table
@@ -85,3 +85,13 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _held_out(7, 2)
     scores = hidden_markov.score(read_table(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words are bound most closely."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence labels of every document and where the naming phrases stand."""
+    return license_scan.labelled(read_table(spark, tables_dir, "documents"))

@@ -24,6 +24,8 @@ ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # A JSON string as the standard has it: double quotes, no raw control characters.
 STRICT_STRING = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+# A payload field with a number for its value; inside of a string, its name would have escaped quotes.
+NUMBER_FIELD = r'("(?:' + "|".join(PAYLOAD_FIELDS) + r')"[ \t\r\n]*+:[ \t\r\n]*+)(-?[0-9][0-9.eE+\-]*+)'
 # What may stand outside of strings: white space, punctuation, numbers, true, false and null.
 OUTSIDE_STRINGS = r"^[ \t\r\n{}\[\]:,0-9+\-.Eaeflnrstu]*+\z"
 
@@ -78,6 +80,11 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
+def _with_quoted_numbers(text: Column) -> Column:
+    """The payload with its fields' numbers as strings, which keep the digits that were sent."""
+    return F.regexp_replace(text, NUMBER_FIELD, '$1"$2"')
+
+
 def parse_payload_columns(df, text_column: str, keep: list[str]):
     """Add valid_json and the five parsed fields to ``df`` from its payload text column.
 
@@ -86,7 +93,7 @@ def parse_payload_columns(df, text_column: str, keep: list[str]):
     per output field.
     """
     checked = df.select(*keep, is_json_object(F.col(text_column)).alias("valid_json"),
-                        F.from_json(F.col(text_column), PAYLOAD_SCHEMA).alias("_fields"))
+                        F.from_json(_with_quoted_numbers(F.col(text_column)), PAYLOAD_SCHEMA).alias("_fields"))
     # Observing a row count here also keeps later filters (on event time, url)
     # above this point: pushed below it, they would re-run the whole parse in
     # the filter and again in the projection.

@@ -59,9 +59,14 @@ def quarantine(messages: DataFrame) -> DataFrame:
     decoded = messages.select("partition", "offset", F.col("timestamp").alias("arrival_ts"),
                               cf.decode_utf8("value").alias("payload"))
     parsed = cf.parse_payload_columns(decoded, "payload", ["partition", "offset", "arrival_ts", "payload"])
+    return uncountable(parsed)
+
+
+def uncountable(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The same for messages that are parsed already and still have their payload."""
     reason = (F.when(~F.col("valid_json"), F.lit("not_json"))
               .when(F.col("event_timestamp").isNull(), F.lit("bad_timestamp")))
-    return (parsed.select("partition", "offset", "arrival_ts", "payload", reason.alias("reason"))
+    return (parsed.select(*(extra or []), "partition", "offset", "arrival_ts", "payload", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

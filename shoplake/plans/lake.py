@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,43 +17,60 @@ from shoplake.streaming import archive
 from shoplake.streaming.queries import watch
 
 SCHEMA_VERSION = 1
-LANDING_THREADS = 8
+MANIFEST = "table_name string, snapshot_date date, row_count long, schema_version int"
 
 
 def _extract_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: tables.read_table(spark, tables_dir, t) for name, t in landed_csv.TABLE_OF.items()}
 
 
-def land_snapshots(spark: SparkSession, tables_dir: str, root: str,
-                   days: list[dt.date] | None = None) -> DataFrame:
-    """Land each day's Users, Products and Orders under ``root/yyyy/MM/dd/`` and write the manifest.
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """What is landed under ``root``: rows and schema version of every extract and day."""
+    return spark.read.schema(MANIFEST).parquet(f"{root.rstrip('/')}/_manifest")
 
-    Each (day, extract) is its own write, so landing a day again replaces
-    exactly that day's files; the writes are submitted from a few threads so
-    the cluster runs them side by side.  The manifest (table_name,
-    snapshot_date, row_count, schema_version) is counted from the source in
-    one aggregation and stored under ``root/_manifest``.
+
+def land_extracts(spark: SparkSession, sources: dict[str, DataFrame], root: str, version: int = SCHEMA_VERSION) -> DataFrame:
+    """Land all days of the given extracts under ``root/yyyy/MM/dd/`` and write the manifest.
+
+    The manifest is counted from the sources in one aggregation and written
+    after the files.  Days landed earlier stay in it, and a day landed again
+    replaces its rows.
     """
-    sources = _extract_tables(spark, tables_dir)
+    for name, rows in sources.items():
+        landed_csv.land(rows, root, name, version)
     counts = reduce(DataFrame.unionByName, [
         df.groupBy("snapshot_date").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "snapshot_date", "row_count")
-        for name, df in sources.items()])
-    if days is not None:
-        counts = counts.where(F.col("snapshot_date").isin(list(days)))
-    plan = sorted((r.table_name, r.snapshot_date) for r in counts.select("table_name", "snapshot_date").collect())
-
-    def land(item):
-        name, day = item
-        landed_csv.land_day(sources[name].where(F.col("snapshot_date") == F.lit(day)), root, day, name)
-
-    with ThreadPoolExecutor(LANDING_THREADS) as pool:
-        list(pool.map(land, plan))
-    manifest = counts.withColumn("schema_version", F.lit(SCHEMA_VERSION))
-    # Days landed earlier stay in the manifest; a day landed again replaces its rows.
-    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .select(F.lit(name).alias("table_name"), "snapshot_date", "row_count") for name, df in sources.items()])
+    (counts.withColumn("schema_version", F.lit(version)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("table_name", "snapshot_date").parquet(f"{root.rstrip('/')}/_manifest"))
-    return spark.read.parquet(f"{root.rstrip('/')}/_manifest").select("table_name", "snapshot_date", "row_count")
+    return read_manifest(spark, root).select("table_name", "snapshot_date", "row_count")
+
+
+def land_snapshots(spark: SparkSession, tables_dir: str, root: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Land the Users, Products and Orders of ``days`` (every day when None); the manifest."""
+    sources = _extract_tables(spark, tables_dir)
+    if days is not None:
+        sources = {name: df.where(F.col("snapshot_date").isin(list(days))) for name, df in sources.items()}
+    return land_extracts(spark, sources, root)
+
+
+def read_versions(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All landed days of an extract as one table, each read by the schema version that the manifest gives for it.
+
+    Columns that a version lacks are null.  An unknown version, or a file whose
+    header is not that of its day's version, fails the read.
+    """
+    days: dict[int, list[dt.date]] = {}
+    for row in read_manifest(spark, root).where(F.col("table_name") == name).collect():
+        days.setdefault(row.schema_version, []).append(row.snapshot_date)
+    parts = []
+    for version in sorted(days):
+        paths = [landed_csv.day_path(root, day, name) for day in sorted(days[version])]
+        parts.append(landed_csv.read_landed(spark, paths, name, version).select(F.lit(version).alias("schema_version"), "*"))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = ["schema_version", *landed_csv.read_columns(name)]
+    later = [c for c in every.columns if c not in names]
+    return every.select(*names, *[F.to_date(c).alias(c) if c.endswith("_date") else F.col(c) for c in later])
 
 
 def snapshot_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

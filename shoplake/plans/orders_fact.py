@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from shoplake.operators import cleaning, contracts, joins
 from shoplake.session import run_folder
 from shoplake.sinks import connectors
-from shoplake.sinks.tables import DayPartitionedTable, VersionedTable
+from shoplake.sinks.tables import BucketTable, DayPartitionedTable, VersionedTable, latest
 from shoplake.sources import tables
 
 FACT_COLUMNS = contracts.FACT_ORDERS.column_names
@@ -141,23 +141,24 @@ def orders_fact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("order_count"))
 
 
-def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Keep per order_id the row of its latest snapshot_date; order of merges does not matter."""
-    rows = updates if current is None else current.unionByName(updates)
-    latest = F.max_by(F.struct(*[c for c in rows.columns if c != "order_id"]), F.col("snapshot_date"))
-    return rows.groupBy("order_id").agg(latest.alias("r")).select("order_id", "r.*")
+def cumulative_orders(spark: SparkSession, path: str) -> BucketTable:
+    """A fact table with one row per order_id, the one of its latest snapshot_date, whatever the order of merges."""
+    schema = T.StructType([DAILY_FACT_SCHEMA["order_id"], DAILY_FACT_SCHEMA["snapshot_date"],
+                           *[f for f in FACT_SCHEMA.fields if f.name != "order_id"]])
+    return BucketTable(spark, path, schema, "order_id", latest(["order_id"], by="snapshot_date"))
 
 
 def fact_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One cumulative fact_orders: each day's fact rows merged on order_id, in day order."""
-    users, products, orders = _raw(spark, tables_dir)
-    table = VersionedTable(spark, f"{run_folder(spark, 'fact_orders_upsert')}/fact_orders",
-                           T.StructType([DAILY_FACT_SCHEMA["order_id"], DAILY_FACT_SCHEMA["snapshot_date"],
-                                         *[f for f in FACT_SCHEMA.fields if f.name != "order_id"]]))
-    for day in extract_days(orders):
-        day_rows = fact_rows(users, products, orders, [day]).select(
-            "order_id", "snapshot_date", *FACT_COLUMNS[1:])
-        table.merge(day_rows, merge_latest)
+    """One cumulative fact_orders: each day's fact rows merged on order_id, in day order.
+
+    The daily facts are built together first; each merge then writes one day's rows.
+    """
+    folder = run_folder(spark, "fact_orders_upsert")
+    daily = DayPartitionedTable(spark, f"{folder}/daily_facts", DAILY_FACT_SCHEMA)
+    backfill(spark, tables_dir, daily)
+    facts, table = daily.read(), cumulative_orders(spark, f"{folder}/fact_orders")
+    for day in daily.complete_days():
+        table.merge(facts.where(F.col("snapshot_date") == F.lit(day)))
     return table.read()
 
 

@@ -16,7 +16,7 @@ from shoplake.operators import clicks, contracts
 from shoplake.session import run_folder
 from shoplake.sinks import connectors
 from shoplake.sources import topic
-from shoplake.streaming import archive, page_views as pv
+from shoplake.streaming import archive, hub, lateness, page_views as pv
 from shoplake.streaming.queries import start_files, start_foreach_batch, watch
 
 ACTION_COUNT_SCHEMA = T.StructType([
@@ -30,9 +30,12 @@ ACTION_CONTRACT = contracts.TableContract("fact_action_counts", (
 
 
 def keep_page_views(spark: SparkSession, messages: DataFrame, folder: str, name: str = "page_views",
-                    trigger: dict | None = None):
-    """Start the page-view query upserting into ``folder``/fact_page_views; returns (query, table, rejects)."""
-    target = pv.KeyedWindowTable(spark, f"{folder}/fact_page_views")
+                    trigger: dict | None = None, target: pv.KeyedWindowTable | None = None):
+    """Start the page-view query upserting into ``folder``/fact_page_views; returns (query, table, rejects).
+
+    Another ``target`` may take the table's place, for example one that was restored.
+    """
+    target = target or pv.KeyedWindowTable(spark, f"{folder}/fact_page_views")
     rejects = pv.BatchLog(spark, f"{folder}/rejected_page_views")
     q = start_foreach_batch(pv.count_stream(messages), name, f"{folder}/_checkpoints/{name}",
                             pv.upsert_handler(target, rejects), trigger=trigger)
@@ -135,6 +138,43 @@ def click_stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target.read()
 
 
+def hub_outputs(spark: SparkSession, folder: str) -> dict[str, hub.Output]:
+    """Counts by url and by action, archive, quarantine and rejected messages, each under ``folder``."""
+    return {
+        "page_views": hub.count_output(hub.counts_table(spark, f"{folder}/page_views"), "url"),
+        "action_counts": hub.count_output(hub.counts_table(spark, f"{folder}/action_counts"), "action"),
+        "archive": hub.archive_output(f"{folder}/archive"),
+        "quarantine": hub.quarantine_output(pv.BatchLog(spark, f"{folder}/quarantine")),
+        "rejected": hub.rejected_output(pv.BatchLog(spark, f"{folder}/rejected")),
+    }
+
+
+def feed_hub(spark: SparkSession, messages: DataFrame, folder: str, outputs: dict[str, hub.Output]) -> DataFrame:
+    """Feed all ``outputs`` from one reading of ``messages``; the two count tables with an output column."""
+    clicks_hub = hub.ClickHub(spark, folder, outputs)
+    watch([start_foreach_batch(messages, "click_hub", f"{folder}/_checkpoints/hub", clicks_hub.handle, "append")])
+    clicks_hub.finish()
+    views, actions = (hub.counts_table(spark, f"{folder}/{name}").read().select(F.lit(name).alias("output"), *hub.COUNT_KEYS, "message_count")
+                      for name in ("page_views", "action_counts"))
+    return views.union(actions).select("output", "topic", "window_start", "window_end", "item", "message_count")
+
+
+def report_lateness(spark: SparkSession, messages: DataFrame, folder: str) -> pv.BatchLog:
+    """Run what is there of ``messages`` and store how many of each micro-batch came too late for their window."""
+    log = pv.BatchLog(spark, f"{folder}/lateness")
+    watch([start_foreach_batch(messages, "lateness", f"{folder}/_checkpoints/lateness", lateness.handler(log), "append")])
+    return log
+
+
+def restore_page_views(spark: SparkSession, archive_path: str, target: pv.KeyedWindowTable) -> None:
+    """Fill a lost page-view table from the archive, closed windows included.
+
+    The stream can then go on from its checkpoint: it sets totals, so a window
+    that is still open gets its count from the stream's own state.
+    """
+    target.upsert(contracts.conform(recount_archive(spark, archive_path), contracts.FACT_PAGE_VIEWS))
+
+
 def page_views_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page-view counts recomputed in batch from the archive written by the archiving stream."""
     folder = run_folder(spark, "page_views_from_archive")

@@ -56,3 +56,12 @@ def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     finally:
         out.close()
     return bool(fs.rename(new, p))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; the folder of ``target`` is made if needed, and ``target`` must not exist."""
+    fs, p = _fs(spark, source)
+    _, to = _fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(p, to):
+        raise FileExistsError(f"cannot move {source} to {target}")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sinks import fs
-from shoplake.streaming.archive import LINE_END
+from shoplake.streaming.archive import LINE_END, from_line
 
 #: Bytes that one merged file should hold, as Spark measures them when it deals out the lines.
 TARGET_BYTES = 256 << 20
@@ -66,4 +66,4 @@ def read_merged_archive(spark: SparkSession, archive: str, store: str) -> DataFr
     every = parts[0]
     for part in parts[1:]:
         every = every.union(part)
-    return every
+    return every.withColumn("line", from_line(F.col("line")))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shoplake.operators import clicks, contracts
 from shoplake.sinks import connectors, fs
-from shoplake.sinks.tables import DayPartitionedTable
+from shoplake.sinks.tables import PartedTable, latest
 
 PAGE_VIEW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
@@ -39,34 +39,28 @@ def count_stream(messages: DataFrame, key: str = "url", count_name: str = "view_
 class KeyedWindowTable:
     """A table keyed by (window_start, key column), stored by UTC day of window_start.
 
-    :meth:`upsert` sets the given rows' values: it writes anew only the days the
-    rows touch, from the rows of those days that the update does not replace
-    plus the update.  A stopped write leaves the table as it was.
+    :meth:`upsert` sets the given rows' values.  It writes these rows only, so a
+    micro-batch costs the same however much the day already holds.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = PAGE_VIEW_SCHEMA,
-                 key: str = "url"):
+                 key: str = "url", most_pieces: int = 16):
         self.schema = schema
-        self.key = key
         stored = T.StructType([*schema.fields, T.StructField("window_day", T.DateType())])
-        self.days = DayPartitionedTable(spark, path, stored, "window_day")
+        self.parts = PartedTable(spark, path, stored, "window_day", latest(["window_start", key]), most_pieces)
 
     def read(self) -> DataFrame:
-        return self.days.read().select(*self.schema.fieldNames())
+        return self.parts.read().select(*self.schema.fieldNames())
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.fieldNames()).withColumn("window_day", clicks.utc_date(F.col("window_start")))
 
     def upsert(self, rows: DataFrame) -> None:
-        update = self._with_day(rows)
-        days = [r[0] for r in update.select("window_day").distinct().collect()]
-        current = self.days.read().where(F.col("window_day").isin(days))
-        kept = current.join(update.select("window_start", self.key), ["window_start", self.key], "left_anti")
-        self.days.write_days(kept.unionByName(update), days)
+        self.parts.merge(self._with_day(rows))
 
     def replace_days(self, rows: DataFrame, days: list[dt.date]) -> None:
         """Replace every row of ``days`` by ``rows`` (rows of other days are ignored)."""
-        self.days.write_days(self._with_day(rows), days)
+        self.parts.replace(self._with_day(rows), [d.isoformat() for d in days])
 
 
 class BatchLog:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from shoplake.plans import streams
 from shoplake.sources import topic
+from shoplake.streaming import hub, lateness
 from shoplake.streaming import page_views as pv
 from shoplake.streaming.queries import StreamFailure, start_foreach_batch, watch
 
@@ -91,3 +92,39 @@ def test_failing_sink_is_raised(spark, scratch):
         raise AssertionError("the failing sink was not raised")
     good.awaitTermination()
     assert sum(r[2] for r in _rows(target.read())) == 10
+
+
+def test_an_output_that_refuses_catches_up_alone(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _land_batches(src)
+    outputs, loads, refusals = streams.hub_outputs(spark, scratch), {"archive": [], "action_counts": []}, [1, 2, 3]
+
+    def watched(name):
+        def load(parsed, batch_id):
+            if name == "action_counts" and refusals:
+                refusals.pop()
+                raise ConnectionError("made up for the test")
+            loads[name].append(batch_id)
+            outputs[name](parsed, batch_id)
+
+        return load
+
+    stream = topic.file_stream(spark, src, max_files_per_trigger=1)
+    counts = streams.feed_hub(spark, stream, scratch, outputs | {name: watched(name) for name in loads})
+    assert loads == {"archive": [0, 1, 2, 3, 4], "action_counts": [0, 1, 2, 3, 4]}
+    assert dict(counts.groupBy("output").sum("message_count").collect()) == {"page_views": 10, "action_counts": 10}
+    # A load that is repeated, as after a stop before it was recorded, adds nothing.
+    outputs["page_views"](spark.read.parquet(f"{scratch}/staged/{4:010d}"), 4)
+    table = hub.counts_table(spark, f"{scratch}/page_views")
+    assert table.read().groupBy().sum("message_count").first()[0] == 10
+
+
+def test_late_messages_are_counted_once_across_restarts(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _land_batches(src)
+    for _ in range(2):
+        log = streams.report_lateness(spark, topic.file_stream(spark, src, max_files_per_trigger=1), os.path.join(scratch, "out"))
+    found = {r.batch_id: (r.messages, r.late_messages, r.on_time) for r in log.read(lateness.SCHEMA).collect()}
+    assert found == {0: (3, 0, 3), 1: (2, 0, 2), 2: (1, 0, 1), 3: (2, 1, 1), 4: (2, 1, 1)}

@@ -1,13 +1,17 @@
 """Writes that stop midway or are repeated, and texts that the parsers must refuse."""
 
 import datetime as dt
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.functions import clicks as cf
 from shoplake.functions import text
 from shoplake.plans import lake, orders_fact
-from shoplake.sinks.tables import DayPartitionedTable
+from shoplake.sinks import fs
+from shoplake.sinks.tables import BucketTable, CommitLog, DayPartitionedTable, latest
+from shoplake.sources import landed_csv
 from shoplake.streaming import archive
 from shoplake.streaming import page_views as pv
 
@@ -22,7 +26,7 @@ def test_a_day_changes_only_when_its_write_is_committed(spark, scratch):
     table = DayPartitionedTable(spark, f"{scratch}/t", spark.createDataFrame([], "n int, snapshot_date date").schema)
     rows = spark.createDataFrame([(1, DAY), (2, NEXT)], "n int, snapshot_date date")
     table.write_days(rows, [DAY, NEXT])
-    rows.write.partitionBy("snapshot_date").parquet(f"{scratch}/t/data/write={table.next_write()}")  # stopped before its commit
+    rows.write.partitionBy("snapshot_date").parquet(f"{scratch}/t/data/piece={table.new_piece()}")  # stopped before its commit
     assert _rows(table.read()) == [(1, DAY), (2, NEXT)]
     table.write_days(rows.limit(0), [DAY])
     assert _rows(table.read()) == [(2, NEXT)] and table.complete_days() == [DAY, NEXT]
@@ -38,6 +42,48 @@ def test_upsert_keeps_other_keys_and_a_replayed_batch_changes_nothing(spark, scr
     assert _rows(table.read().select("url", "view_count")) == [("a", 5), ("b", 1)]
 
 
+def test_merges_fold_pieces_and_write_only_what_changed(spark, scratch):
+    table = pv.KeyedWindowTable(spark, f"{scratch}/views", most_pieces=3)
+    at, want = dt.datetime(2026, 3, 1, 10), {}
+    for i in range(9):
+        batch = {"a": i, f"url{i}": 1}
+        want |= batch
+        table.upsert(spark.createDataFrame([(at, at, u, n) for u, n in batch.items()], pv.PAGE_VIEW_SCHEMA))
+        assert all(len(pieces) <= 3 for pieces in table.parts.log.parts().values())
+    assert dict(_rows(table.read().select("url", "view_count"))) == want
+    assert _rows(pv.KeyedWindowTable(spark, f"{scratch}/views").read()) == _rows(table.read())
+    sizes = [spark.read.parquet(f"{scratch}/views/data/{n}").count() for n in fs.list_names(spark, f"{scratch}/views/data")]
+    assert sizes.count(2) == 9 and len(sizes) == 11  # nine batches of two rows, folded twice
+
+
+def test_a_commit_costs_the_same_after_a_thousand(spark, scratch, monkeypatch):
+    log = CommitLog(spark, f"{scratch}/log")
+    asked = []
+    for name in ("exists", "list_names", "read_text"):
+        monkeypatch.setattr(fs, name, lambda *a, plain=getattr(fs, name), name=name: (asked.append(name), plain(*a))[1])
+    for i in range(1000):
+        asked.clear()
+        log.parts()
+        log.commit({f"day{i // 100}": [str(i)]})
+        assert len(asked) <= 3
+    asked.clear()
+    fresh = CommitLog(spark, f"{scratch}/log")
+    assert fresh.parts() == log.parts() == {f"day{d}": [str(100 * d + 99)] for d in range(10)}
+    assert len(asked) < 2 * fresh.every + 5
+    log.commit({"day0": []})
+    assert fresh.parts()["day0"] == []
+
+
+def test_days_merged_again_or_out_of_order_change_nothing(spark, scratch):
+    schema = "id string, snapshot_date date, v int"
+    days = [spark.createDataFrame([("a", DAY, 1), ("b", DAY, 1)], schema), spark.createDataFrame([("a", NEXT, 2)], schema)]
+    table = BucketTable(spark, f"{scratch}/t", days[0].schema, "id", latest(["id"], by="snapshot_date"), buckets=2, most_pieces=2)
+    for day in (1, 0, 1, 0, 0):
+        table.merge(days[day])
+        assert ("a", NEXT, 2) in _rows(table.read())
+    assert _rows(table.read()) == [("a", NEXT, 2), ("b", DAY, 1)]
+
+
 def test_a_half_written_batch_is_completed_once(spark, scratch):
     at = dt.datetime(2026, 3, 1, 10)
     batch = spark.createDataFrame([(0, at, at, "a", 1), (0, at, at, "b", 2)], pv.CHANGE_SCHEMA)
@@ -72,13 +118,6 @@ def test_event_times_are_written_in_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_archived_payloads_keep_their_line_breaks(spark, scratch):
-    payloads = ['{"a":\r\n1}', "", "x\r", " y\n"]
-    df = spark.createDataFrame([(DAY, p) for p in payloads], "ingest_date date, value string")
-    df.write.partitionBy("ingest_date").option("lineSep", archive.LINE_END).text(f"{scratch}/a")
-    assert sorted(r.line for r in archive.read_archive(spark, f"{scratch}/a").collect()) == sorted(payloads)
-
-
 def test_landing_keeps_earlier_days_and_feeds_the_fact_table(spark, odd_dir, scratch):
     days = orders_fact.extract_days(spark.read.parquet(f"{odd_dir}/shop_orders.parquet"))[:2]
     for day in days:
@@ -86,3 +125,41 @@ def test_landing_keeps_earlier_days_and_feeds_the_fact_table(spark, odd_dir, scr
     assert {r.snapshot_date for r in manifest.collect()} == set(days)
     landed, direct = lake.orders_fact_from_landing(spark, odd_dir), orders_fact.orders_fact_backfill(spark, odd_dir)
     assert landed.exceptAll(direct).count() == direct.exceptAll(landed).count() == 0
+
+
+def test_numbers_are_read_as_written(spark):
+    # Payloads made up for the test.
+    cases = {'{"userid": 24.50, "url":-1.250e+02}': ("24.50", "-1.250e+02"),
+             '{"userid":12345678901234567890.10,"url":"x\\"userid\\": 5"}': ("12345678901234567890.10", 'x"userid": 5'),
+             '{"userid":1,"userid" :\n0,"url":true}': ("0", "true"), '{"userid":"1.0","url":null}': ("1.0", None)}
+    df = cf.parse_payload_columns(spark.createDataFrame([(t,) for t in cases], "t string"), "t", ["t"])
+    assert {r.t: (r.userid, r.url) for r in df.collect()} == cases
+
+
+def test_any_payload_is_one_line_and_comes_back(spark, scratch):
+    # Payloads made up for the test.
+    payloads = ["a\x1e\nb", "\x1e", "\x1en\x1ee\r\n", "", "\n\n", '{"a":\r\n1}', "x\r", " y\n", "é\u2028 \\n", '{"a":1}', "\r"]
+    rows = spark.createDataFrame([(DAY, p) for p in payloads], "ingest_date date, value string")
+    lines = rows.select("ingest_date", archive.as_line(F.col("value")).alias("value"))
+    lines.write.partitionBy("ingest_date").text(f"{scratch}/archive")
+    assert spark.read.text(f"{scratch}/archive").count() == len(payloads)
+    assert _rows(archive.read_archive(spark, f"{scratch}/archive")) == sorted((DAY, p) for p in payloads)
+
+
+def test_each_landed_day_is_read_by_its_own_schema_version(spark, scratch):
+    columns = "order_id string, snapshot_date date, user_id string, product_id string, quantity string, total_amount string, order_date string"
+    row = ("o1", DAY, 'u "1"', None, "", " 5", "2026-03-01")
+    older = spark.createDataFrame([row, row], columns)
+    newer = spark.createDataFrame([("o2", NEXT, "a,b", "line\nbreak", "1", "2.50", "2026-03-02")], columns)
+    lake.land_extracts(spark, {"Orders": newer}, scratch, 1)
+    lake.land_extracts(spark, {"Orders": older}, scratch, 1)
+    lake.land_extracts(spark, {"Orders": newer}, scratch, 2)  # replaces the day landed first
+    found = lake.read_versions(spark, scratch, "Orders")
+    assert Counter(map(tuple, found.collect())) == Counter(
+        {(1, *row[:6], None): 2, (2, "o2", NEXT, "a,b", "line\nbreak", "1", "2.50", NEXT): 1})
+    lake.land_extracts(spark, {"Orders": older}, f"{scratch}/wrong", 1)
+    landed = landed_csv.read_landed(spark, landed_csv.day_path(f"{scratch}/wrong", DAY, "Orders"), "Orders", 2)
+    with pytest.raises(Exception, match="(?i)header"):
+        landed.collect()
+    with pytest.raises(ValueError, match="no schema version 3"):
+        landed_csv.header("Orders", 3)

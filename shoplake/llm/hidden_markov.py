@@ -34,8 +34,10 @@ ENDINGS, FREQUENT = 1024, 1024
 CLASSES = 1 + ENDINGS + FREQUENT
 #: Training ends when a step raises the log likelihood by a smaller share than this.
 LEAST_GAIN = 1e-5
-#: Training cuts long texts into segments of so many tokens; scoring never cuts.
-SEGMENT = 512
+#: After each step that helps, the next goes so much further; after one that doesn't, it starts from the plain step again.
+FURTHER = 1.3
+#: Tokens of training texts that a task walks at once, and that are dealt to one part; a longer text is walked alone.
+WALKED, PART_TOKENS = 2 << 20, 2 << 20
 #: Text bytes of a part.
 PART_BYTES = 16 << 20
 #: Stands for the end of a text among the word hashes.
@@ -100,31 +102,35 @@ def log_likelihood(classes: np.ndarray, bounds: np.ndarray, model: Model) -> np.
     return total
 
 
-def expected_counts(classes: np.ndarray, bounds: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """Expected starts, moves and emissions of the states over some sequences (one Baum-Welch step), and their log likelihood."""
-    emits = np.ascontiguousarray(model.emits.T)
-    ahead, steps, state, likelihood = [], list(_lockstep(bounds)), None, 0.0
-    for who, at in steps:
-        state = (model.start if state is None else state[: len(who)] @ model.moves) * emits[classes[at]]
-        scale = state.sum(axis=1)
+def side_by_side(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All first tokens, then all second ones and so on, longest text first, and how many texts reach each step."""
+    steps = list(_lockstep(bounds))
+    return classes[np.concatenate([at for _, at in steps])], np.array([len(who) for who, _ in steps])
+
+
+def expected_counts(classes: np.ndarray, running: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, moves and emissions of the states over texts side by side (one Baum-Welch step), and their log likelihood."""
+    start, moves = model.start.astype(np.float32), model.moves.astype(np.float32)
+    chance = np.ascontiguousarray(model.emits.T, np.float32)[classes]  # becomes each state's chance, first by what came before
+    scales, ends = np.empty(len(classes), np.float32), np.cumsum(running)
+    before = None
+    for n, end in zip(running.tolist(), ends.tolist()):
+        state = chance[end - n : end]
+        state *= start if before is None else before[:n] @ moves
+        scales[end - n : end] = scale = state.sum(axis=1)
         state /= scale[:, None]
-        likelihood += float(np.log(scale).sum())
-        ahead.append(state)
-    chance = np.zeros((len(classes), STATES))
-    moves, back = np.zeros((STATES, STATES)), np.ones((0, STATES))
-    for t in range(len(steps) - 1, -1, -1):
-        who, at = steps[t]
-        if t + 1 < len(steps):
-            after = emits[classes[steps[t + 1][1]]] * back
-            into = after @ model.moves.T
-            scale = (ahead[t][: len(after)] * into).sum(axis=1)[:, None]
-            moves += ahead[t][: len(after)].T @ (after / scale) * model.moves
-            back = into / scale
-        back = np.concatenate([back, np.ones((len(who) - len(back), STATES))])
-        here = ahead[t] * back
-        chance[at] = here / here.sum(axis=1)[:, None]
+        before = state
+    moved, after = np.zeros((STATES, STATES)), None
+    for n, end in zip(running[::-1].tolist(), ends[::-1].tolist()):
+        state = chance[end - n : end]
+        if after is not None:  # then by what comes after, for texts that go on
+            going = state[: len(after)]
+            ratio = after / (going @ moves)
+            moved += going.T @ ratio
+            going *= ratio @ moves.T
+        after = state
     out = np.stack([np.bincount(classes, chance[:, k], CLASSES) for k in range(STATES)])
-    return chance[bounds[:-1][np.diff(bounds) > 0]].sum(axis=0), moves, out, likelihood
+    return chance[: running[0]].sum(axis=0, dtype=np.float64), moved * model.moves, out, float(np.log(scales).sum(dtype=np.float64))
 
 
 def _improved(model: Model, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
@@ -135,8 +141,13 @@ def _improved(model: Model, start: np.ndarray, moves: np.ndarray, emits: np.ndar
                  model.frequent, model.class_size)
 
 
-def _segments(bounds: np.ndarray) -> np.ndarray:
-    return np.unique(np.concatenate([bounds, *(np.arange(a, b, SEGMENT) for a, b in zip(bounds[:-1], bounds[1:], strict=True))]))
+def _beyond(model: Model, better: Model, reach: float) -> Model:
+    """The model ``reach`` times as far from ``model`` as ``better`` is, by the ratio of their chances."""
+    def far(now: np.ndarray, then: np.ndarray) -> np.ndarray:
+        chances = now * (then / now) ** reach
+        return chances / chances.sum(axis=-1, keepdims=True)
+
+    return Model(far(model.start, better.start), far(model.moves, better.moves), far(model.emits, better.emits), model.frequent, model.class_size)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +158,44 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(ending[one]), pa.array(times)], ["word", "ending", "n"])
 
 
+def walks(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """All whole texts as word classes, side by side in rows ``(classes, running)`` of about :data:`WALKED` tokens.
+
+    Texts of like length are dealt to the same parts, so few steps are walked by few texts.
+    """
+    def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in ta.blocks(batch["text"], 4 << 20):
+                words, ending, bounds = _tokens(block)
+                data = pa.py_buffer(_classes(words, ending, frequent).astype(np.int16))
+                rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(block), [None, pa.py_buffer(2 * bounds.astype(np.int64)), data])
+                yield pa.RecordBatch.from_arrays([rows.cast(pa.binary())], ["classes"])
+
+    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row(texts: list[bytes]) -> pa.RecordBatch:
+            bounds = np.concatenate([[0], np.cumsum([len(t) // 2 for t in texts])])
+            classes, running = side_by_side(np.frombuffer(b"".join(texts), np.int16), bounds)
+            return pa.RecordBatch.from_pydict({"classes": [classes.tobytes()], "running": [running.astype(np.int32).tobytes()]})
+
+        waiting, size = [], 0
+        for batch in batches:
+            for text in batch["classes"].to_pylist():
+                if waiting and size + len(text) > 2 * WALKED:
+                    yield row(waiting)
+                    waiting, size = [], 0
+                waiting.append(text)
+                size += len(text)
+        if waiting:
+            yield row(waiting)
+
+    length = F.octet_length("classes")
+    rows = stored(texts.mapInArrow(classified, "classes binary").withColumn("kind", F.floor(F.log2(length)).cast("int")), "classified-texts")
+    parts = rows.groupBy("kind").agg((F.floor(F.sum(length) / (2 * PART_TOKENS)) + 1).alias("parts")).collect()
+    of_kind = F.element_at(F.create_map(*[F.lit(int(x)) for p in parts for x in p]), F.col("kind")) if parts else F.lit(1)
+    dealt = rows.repartition(sum(p.parts for p in parts) or 1, "kind", F.pmod(F.xxhash64("classes", F.rand(3)), of_kind))
+    return dealt.sortWithinPartitions(F.desc(length)).select("classes").mapInArrow(walked, "classes binary, running binary")
+
+
 def fit(texts: DataFrame, counts: DataFrame) -> Model:
     """Train on ``texts (text)``; ``counts (word, ending, n)`` are their word counts."""
     top = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(FREQUENT)
@@ -160,31 +209,33 @@ def fit(texts: DataFrame, counts: DataFrame) -> Model:
     even = np.full((STATES, STATES), 0.05 / (STATES - 1))
     np.fill_diagonal(even, 0.95)
     model = Model(np.full(STATES, 1 / STATES), even, np.random.default_rng(11).dirichlet(np.ones(CLASSES), STATES), frequent, class_size)
-    before = -np.inf
+    before, reach, plain, sequences = -np.inf, 1.0, model, stored(walks(texts, frequent), "training-walks")
     while True:
         held = texts.sparkSession.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums, total = np.zeros((STATES, 1 + STATES + CLASSES)), 0.0
             for batch in batches:
-                for block in ta.blocks(batch["text"], 4 << 20):
-                    words, ending, bounds = _tokens(block)
-                    start, moves, emits, likelihood = expected_counts(_classes(words, ending, held.value.frequent), _segments(bounds), held.value)
-                    sums += np.hstack([start[:, None], moves, emits])
-                    total += likelihood
+                for classes, running in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                    found = expected_counts(np.frombuffer(classes, np.int16), np.frombuffer(running, np.int32), held.value)
+                    sums += np.hstack([found[0][:, None], *found[1:3]])
+                    total += found[3]
             cells = np.append(sums, total)
             at = np.flatnonzero(cells)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(cells[at])], ["cell", "n"])
 
-        cells = texts.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        cells = sequences.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         sums = np.zeros(STATES * (1 + STATES + CLASSES) + 1)
         sums[cells["cell"].to_numpy()] = cells["n"].to_numpy()
         sums, likelihood = sums[:-1].reshape(STATES, -1), sums[-1]
-        model = _improved(model, sums[:, 0], sums[:, 1 : 1 + STATES], sums[:, 1 + STATES :])
         held.unpersist()
+        if likelihood < before and reach > 1:
+            model, reach = plain, 1.0
+            continue
+        plain = _improved(model, sums[:, 0], sums[:, 1 : 1 + STATES], sums[:, 1 + STATES :])
         if likelihood - before <= LEAST_GAIN * abs(likelihood):
-            return model
-        before = likelihood
+            return plain
+        before, model, reach = likelihood, _beyond(model, plain, reach), reach * FURTHER
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -32,9 +32,14 @@ def usual_statistics(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every class of near copies."""
-    copies = order_minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every class of near copies.
+
+    Rows are numbered first, so repeated rows count as copies, and rows that only
+    share their ``doc_id``, or have none, are told apart.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    copies = order_minhash.near_duplicates(rows, id_col="_row").where(~F.col("kept")).select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ LEAST_COUNT = 100
 GROUP_ROWS = 500_000
 #: Phrases reported for each language.
 REPORTED = 2000
-#: Bits of the table that tells which words are rare; it has this size however many words there are.
-FILTER_BITS = 26
+#: Bits of the tables that tell which words and pairs are rare; they have this size however many there are.
+FILTER_BITS = 27
 _BITS_IN_BITMAP = 1 << 15  # of Spark's bitmap functions; a place's other bits number its bitmap
 
 _PART = 2 << 20  # bytes of text whose equal suffixes are counted together
@@ -43,7 +43,7 @@ _IN_WORD[list(b".,;:!?\n\v\f\r \t")] = False
 
 
 class _Words:
-    """The words of a block in lower case, joined by single spaces in ``data``, and where pieces end."""
+    """The words of a block in lower case, joined by single spaces in ``data``; ``follows`` tells which go on a piece."""
 
     def __init__(self, block: Block):
         data = _LOWER[block.data]
@@ -58,10 +58,8 @@ class _Words:
         start, end = edges[::2], edges[1::2]
         self.text = np.searchsorted(block.offsets, start, "right") - 1
         ended = np.concatenate([[0], np.cumsum(_ENDS_PIECE[data])])
-        together = (self.text[1:] == self.text[:-1]) & (ended[end[:-1]] == ended[start[1:]])
-        #: Place of the first word after each word's piece.
-        breaks = np.append(np.flatnonzero(~together) + 1, len(start))
-        self.piece_end = breaks[np.searchsorted(breaks, np.arange(len(start)), "right")] if len(start) else start
+        self.follows = np.zeros(len(start), bool)
+        self.follows[1:] = (self.text[1:] == self.text[:-1]) & (ended[end[:-1]] == ended[start[1:]])
         size = end - start
         self.start = np.cumsum(size + 1) - size - 1
         self.end = self.start + size
@@ -119,14 +117,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
 
 
-def frequent_filter(words: DataFrame) -> np.ndarray:
-    """A table of bits that are set for all of ``words``; few others meet a set bit.
+def _place(key: np.ndarray) -> np.ndarray:
+    return (key & U((1 << FILTER_BITS) - 1)).astype(np.int64)
+
+
+def _is_set(table: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def frequent_filter(keys: DataFrame) -> np.ndarray:
+    """A table of bits that are set for every ``key``; few others meet a set bit.
 
     It has :data:`FILTER_BITS` bits, so what comes to the driver doesn't grow
     with the number of words.  Where it fills up, fewer suffixes are left out.
     """
     place = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = (words.groupBy(F.shiftright(place, 15).alias("bucket"))
+    bits = (keys.groupBy(F.shiftright(place, 15).alias("bucket"))
             .agg(F.bitmap_construct_agg(place % _BITS_IN_BITMAP).alias("bits")))
     table = np.zeros((1 << FILTER_BITS) // 8, np.uint8).reshape(-1, _BITS_IN_BITMAP // 8)
     for row in bits.collect():
@@ -134,24 +140,35 @@ def frequent_filter(words: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
+def pair_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """key and n: how often pairs of frequent words occur, counted together where their hashes share a place in a filter."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _, key, _ in _parts(batches):
+            often = _is_set(shared.value, _place(key))
+            second = np.flatnonzero(words.follows[1:] & often[1:] & often[:-1]) + 1
+            place, n = np.unique(_place(mix(key[second - 1]) + key[second]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(n.astype(np.int32))], ["key", "n"])
+
+    return texts.mapInArrow(count, "key int, n int").groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """lang, suffix and n: the words from each place on, up to the longest phrase, a rare word or the end of the piece.
+    """lang, suffix and n: the words from each place on, up to the longest phrase, a rare pair or the end of the piece.
 
-    Suffixes of one word are left out.  Equal ones are counted together as far
-    as a task meets them side by side.
+    ``frequent`` is the filter of frequent pairs.  Suffixes of one word are left
+    out.  Equal ones are counted together as far as a task meets them side by side.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
         for words, lang, key, names in _parts(batches):
-            place = (key & U((1 << FILTER_BITS) - 1)).astype(np.int64)
-            rare = np.flatnonzero((table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 0)
-            at = np.arange(len(words))
-            stop = np.append(rare, len(words))[np.searchsorted(rare, at)]
-            stop = np.minimum(np.minimum(stop, words.piece_end), at + LONGEST)
-            at = at[stop - at > 1]
-            stop = stop[at]
+            goes_on = words.follows
+            goes_on[1:] &= _is_set(shared.value, _place(mix(key[:-1]) + key[1:]))
+            at = np.flatnonzero(goes_on[1:])
+            stops = np.append(np.flatnonzero(~goes_on), len(words))
+            stop = np.minimum(stops[np.searchsorted(stops, at, "right")], at + LONGEST)
             run = key[at]
             for step in range(1, LONGEST):
                 more = at + step < stop
@@ -221,12 +238,14 @@ def _read_subtrees(least: int):
 
 def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT, most: int = GROUP_ROWS) -> DataFrame:
     """lang, phrase and n of all phrases of two to five words that occur ``least`` times."""
-    found = stored(suffixes(texts, frequent_filter(words.where(F.col("n") >= least))), "suffixes")
+    often = F.col("n") >= least
+    pairs = pair_counts(texts, frequent_filter(words.where(often)))
+    found = stored(suffixes(texts, frequent_filter(pairs.where(often))), "suffixes")
     tasks = found.count() // most + 1
     groups, tops = grouped(found, most)
     dealt = groups.repartition(tasks, "lang", "prefix").select("lang", "suffix", "depth", "n")
     counted = dealt.mapInArrow(_read_subtrees(least), "lang string, phrase string, n long")
-    return reduce(DataFrame.unionByName, [top.where(F.col("n") >= least) for top in tops], counted)
+    return reduce(DataFrame.unionByName, [top.where(often) for top in tops], counted)
 
 
 def _parts_of(phrase: str) -> Column:

@@ -33,7 +33,7 @@ REPORTED = 2000
 FILTER_BITS = 27
 _BITS_IN_BITMAP = 1 << 15  # of Spark's bitmap functions; a place's other bits number its bitmap
 
-_PART = 2 << 20  # bytes of text whose equal suffixes are counted together
+_PART = 8 << 20  # bytes of text whose equal suffixes are counted together
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Bytes that end a piece (and a word), and bytes that end a word only.
@@ -90,13 +90,26 @@ def _tongues(langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return coded.indices.to_numpy(zero_copy_only=False), np.frombuffer(b"".join(digests), np.uint64)
 
 
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Small batches as tables of about :data:`_PART` bytes."""
+    waiting, size = [], 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > _PART:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Words, np.ndarray, np.ndarray, pa.Array]]:
     """Words, the language number and the hash of each word, and the languages, for texts of some megabytes at a time."""
-    for batch in batches:
-        langs = batch.column("lang")
+    for table in _joined(batches):
+        langs = table["lang"].combine_chunks()
         number, hashes = _tongues(langs)
         names = langs.dictionary_encode().dictionary
-        for block in blocks(batch.column("text"), _PART):
+        for block in blocks(table["text"], _PART):
             words = _Words(block)
             if len(words):
                 lang = number[block.first + words.text]
@@ -243,7 +256,7 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT,
     found = stored(suffixes(texts, frequent_filter(pairs.where(often))), "suffixes")
     tasks = found.count() // most + 1
     groups, tops = grouped(found, most)
-    dealt = groups.repartition(tasks, "lang", "prefix").select("lang", "suffix", "depth", "n")
+    dealt = groups.select("lang", "suffix", "depth", "n").repartition(tasks, "lang", F.expr("substring_index(suffix, ' ', depth)"))
     counted = dealt.mapInArrow(_read_subtrees(least), "lang string, phrase string, n long")
     return reduce(DataFrame.unionByName, [top.where(often) for top in tops], counted)
 

@@ -200,7 +200,10 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
                     ["node", "class", "shingle", "rest", "size"])
 
     kind = texts.schema["node"].dataType.simpleString()
-    return stored(texts.select("node", "class", "words").mapInArrow(rarest, f"node {kind}, class {kind}, shingle long, rest long, size long"), "rare-shingles")
+    found = texts.select("node", "class", "words").mapInArrow(rarest, f"node {kind}, class {kind}, shingle long, rest long, size long")
+    found = stored(found, "rare-shingles")
+    held.destroy()
+    return found
 
 
 def _pairs_between_classes(members: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:

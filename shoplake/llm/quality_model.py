@@ -112,14 +112,16 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, id_c
         .orderBy(F.xxhash64("_id"), "_id").limit(most)
     )
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    # The features stay in Arrow's buffers, which are given back after training.
     rows = (
         texts.join(F.broadcast(picked), "_id").orderBy("_id").select("label", "text")
-        .mapInArrow(_counted, "label int, numbers binary, shares binary").toArrow().to_pylist()
+        .mapInArrow(_counted, "label int, numbers binary, shares binary").toArrow()
     )
     rng = np.random.default_rng(7)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    examples = [(np.frombuffer(r["numbers"], np.int32), np.frombuffer(r["shares"], np.float32), r["label"]) for r in rows]
+    examples = [(np.frombuffer(n.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.float32), label.as_py())
+                for label, n, s in zip(rows["label"], rows["numbers"], rows["shares"], strict=True)]
     steps, step = EPOCHS * len(examples), 0
     for _ in range(EPOCHS):
         for k in rng.permutation(len(examples)):
@@ -134,6 +136,8 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, id_c
             layer -= 0.1 * rate * np.outer(mean, error)
             bias -= 0.02 * rate * error
             vectors[numbers] -= rate * np.outer(shares, back)
+    del rows, examples
+    pa.default_memory_pool().release_unused()
     side = layer[:, 1] - layer[:, 0]
     return QualityModel((vectors @ side).astype(np.float32), float(bias[1] - bias[0]))
 

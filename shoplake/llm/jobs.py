@@ -68,7 +68,9 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def statistical_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every document and whether the fixed limits and its group's spread keep it."""
-    return outliers.judge(read_table(spark, tables_dir, "documents"), keep=("doc_id",))
+    judged = outliers.judge(read_table(spark, tables_dir, "documents"), keep=("doc_id",))
+    details = ["n_capitals", "distance"]
+    return judged.select(*[c for c in judged.columns if c not in details], *details)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ from decimal import Decimal
 import pytest
 import row_rules as rules
 
+from pyspark.sql import functions as F
+
+from shoplake.functions import clicks as cf
 from shoplake.operators import cleaning, clicks, dimensions
 from shoplake.plans import clicks as click_jobs, dimensions as dimension_jobs, orders_fact
 from shoplake.sources import tables, topic
@@ -169,7 +172,8 @@ def test_merging_archive_files_changes_no_line(spark, odd_dir, scratch):
     for name in (tables.APP_CLICKS, tables.CLICKS):
         messages = tables.read_table(spark, odd_dir, name)
         messages.write.parquet(f"{scratch}/topic/{name}")
-        want += bag(archive.archive_lines(messages))
+        sent = messages.where("value is not null").select(clicks.utc_date(F.col("timestamp")), cf.decode_utf8("value"))
+        want += bag(sent)  # payloads as they were sent, line breaks included
         stream = topic.file_stream(spark, f"{scratch}/topic/*/*.parquet")
         watch([archive.start_archive(stream, path, f"{scratch}/checkpoint", max_lines_per_file=20)])
         assert bag(compaction.read_merged_archive(spark, path, store)) == want  # new lines are read before they are merged

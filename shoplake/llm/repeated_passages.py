@@ -11,6 +11,11 @@ windows with one anchor travel together as a stretch of text.  All stretches of
 a phrase meet in one task, which splits their suffixes by longer and longer
 prefixes.  A suffix that is alone leaves the tree at once, and the nodes that
 are still shared at full depth give the repeats.
+
+A phrase that stands in very many places could have more stretches than a task
+holds.  Its suffixes are dealt by their prefix of full depth instead: each such
+prefix is one leaf group, and Spark adds up how often it stands, which needs no
+more memory for a frequent phrase than for a rare one.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ from shoplake.llm.storage import bound_batches
 WINDOW, PHRASE = 35, 10
 #: Text that one subtree task splits at a time; a single phrase's distinct stretches stay together.
 TREE_BYTES = 4 << 20
+#: Stretches of one phrase that a subtree may get; the suffixes of a more frequent phrase are dealt by their full prefix.
+TREE_STRETCHES = 1000
 
 
 def _stretches(w: ta.Words, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,12 +73,18 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["_id", "_text", "phrase", "times"])
 
 
-def _wanted_stretches(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
-    """Stretches whose anchor repeats: with their text and number in this batch, or only where they stand."""
+def _wanted_stretches(batches: Iterator[pa.RecordBatch], give: str) -> Iterator[pa.RecordBatch]:
+    """Stretches whose anchor is among the text's ``phrases``.
+
+    ``give`` says what of them: the ``places`` where they stand, or for the
+    distinct ones of a batch and their number the ``words`` or the ``windows``,
+    each with its place in the stretch and a hash of its words.
+    """
     for batch in batches:
         for block in ta.blocks(batch["text"]):
             w = ta.words(block)
-            first, last, phrase = _stretches(w, ta.span_hashes(block.data, w.start, w.end))
+            h = ta.span_hashes(block.data, w.start, w.end)
+            first, last, phrase = _stretches(w, h)
             lists = batch["phrases"].slice(block.first, len(block))
             owner = np.repeat(np.arange(len(block)), np.diff(lists.offsets.to_numpy()))
             asked = np.unique(lists.flatten().to_numpy().view(np.uint64) ^ ta.mix(owner.astype(np.uint64)))
@@ -80,13 +93,21 @@ def _wanted_stretches(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterato
             to = last + WINDOW - 1
             name = ta.span_hashes(np.where(ta._IS_WORD[block.data], block.data, 32).astype(np.uint8), w.start[first], w.end[to])
             name = ta.mix(name + (to - first).astype(np.uint64)).view(np.int64)
-            if not whole:
+            if give == "places":
                 rows = pa.array(w.text[first] + block.first)
                 yield pa.RecordBatch.from_arrays(
                     [batch["_id"].take(rows), batch["_text"].take(rows), pa.array(phrase), pa.array(name),
                      pa.array(first - w.bounds[w.text[first]])], ["_id", "_text", "phrase", "name", "first"])
                 continue
             _, one, times = np.unique(name, return_index=True, return_counts=True)
+            if give == "windows":
+                count = (last - first)[one] + 1
+                at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                window = ta.mix(ta.run_hashes(h, WINDOW)[np.repeat(first[one], count) + at]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(x, count)) for x in (phrase[one], name[one])] + [pa.array(at), pa.array(window), pa.array(np.repeat(times, count))],
+                    ["phrase", "name", "at", "window", "times"])
+                continue
             data = block.data.tobytes()
             texts = [data[a:b] for a, b in zip(w.start[first[one]].tolist(), w.end[to[one]].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -224,16 +245,25 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     key = ["_id", "_text"]
     keys = "_id string, _text long"
     phrases = docs.select(*key, "text").mapInArrow(_phrases, f"{keys}, phrase long, times long")
-    repeated = phrases.groupBy("phrase").agg(F.sum("times").alias("n")).where("n > 1").select("phrase")
-    wanted = phrases.join(repeated.hint("merge"), "phrase").groupBy(*key).agg(F.collect_set("phrase").alias("phrases"))
-    asked = docs.join(wanted.hint("merge"), key, "left").where("phrases is not null").select(*key, "text", "phrases")
+    repeated = phrases.groupBy("phrase").agg(F.sum("times").alias("n")).where("n > 1")
+    frequent = F.col("n") > TREE_STRETCHES
+    wanted = phrases.join(repeated.hint("merge"), "phrase").groupBy(*key).agg(
+        F.collect_set(F.when(~frequent, F.col("phrase"))).alias("phrases"), F.collect_set(F.when(frequent, F.col("phrase"))).alias("frequent"))
+    asked = docs.join(wanted.hint("merge"), key, "left").where("phrases is not null").select(*key, "text", "phrases", "frequent")
 
-    stretches = asked.mapInArrow(partial(_wanted_stretches, whole=True), "phrase long, name long, words string, times long")
+    stretches = asked.where(F.size("phrases") > 0).select(*key, "text", "phrases").mapInArrow(
+        partial(_wanted_stretches, give="words"), "phrase long, name long, words string, times long")
     repeats = (
         stretches.repartition("phrase").sortWithinPartitions("phrase", "name")
         .mapInArrow(_subtrees, "phrase long, name long, lo long, hi long")
     )
-    places = asked.mapInArrow(partial(_wanted_stretches, whole=False), f"{keys}, phrase long, name long, first long")
+    windows = asked.where(F.size("frequent") > 0).select(*key, "text", F.col("frequent").alias("phrases")).mapInArrow(
+        partial(_wanted_stretches, give="windows"), "phrase long, name long, at long, window long, times long")
+    standing = windows.groupBy("phrase", "window").agg(F.sum("times").alias("n")).where("n > 1").select("phrase", "window")
+    leaves = windows.select("phrase", "name", "at", "window").distinct().join(standing.hint("merge"), ["phrase", "window"])
+    repeats = repeats.unionByName(leaves.select("phrase", "name", F.col("at").alias("lo"), F.col("at").alias("hi")))
+    places = asked.select(*key, "text", F.concat("phrases", "frequent").alias("phrases")).mapInArrow(
+        partial(_wanted_stretches, give="places"), f"{keys}, phrase long, name long, first long")
     ranges = (
         places.join(repeats.hint("merge"), ["phrase", "name"])
         .groupBy(*key).agg(F.collect_list(F.struct((F.col("first") + F.col("lo")).alias("lo"), (F.col("first") + F.col("hi")).alias("hi"))).alias("r"))

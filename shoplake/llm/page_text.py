@@ -1,12 +1,12 @@
-"""Main text of web pages, by markup and by differencing with the page of the nearest URL.
-
-Markup says of most lines what they are: an article's text, or a menu, advert
-and so on.  What it leaves open is settled by comparison.  Pages of a host are
-sorted by URL path, so neighbours tend to share a template.  Pages with equal
-open lines have no template to tell apart and count as one, so that each is
-compared with the nearest page that differs from it.  Their open lines are
-aligned by longest common subsequence; shared lines belong to the template and
-go, and the page's own lines stay.
+"""Main text of web pages, by differencing with the page of the nearest URL, checked by markup.
+
+Pages of a host are sorted by URL path, so neighbours tend to share a template.
+The lines of every page are aligned with those of its neighbour by longest common
+subsequence: shared lines belong to the template and go, and the page's own lines
+stay.  Equal pages have no template to tell apart and count as one, so that each
+is compared with the nearest page that differs from it.  Markup then corrects the
+comparison where it says what a line is: an article's text stays even if another
+page holds it too, and menus, adverts and so on go even if no other page has them.
 """
 
 from __future__ import annotations
@@ -74,10 +74,9 @@ def _set_aside(name: str, attributes: str, in_main: bool) -> bool:
     return bool(aside)
 
 
-def page_lines(html: str) -> tuple[list[str], list[str]]:
-    """The lines of a page's articles, and the lines that markup says nothing about."""
-    main: list[str] = []
-    open_: list[str] = []
+def marked_lines(html: str) -> list[tuple[str, bool]]:
+    """The lines of a page that markup does not set aside, in page order, and whether each stands in an article."""
+    lines: list[tuple[str, bool]] = []
     line: list[str] = []
     stack: list[tuple[str, bool, bool]] = []  # element, set aside, in an article
     aside = in_main = False
@@ -87,7 +86,7 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
             text = " ".join(unescape("".join(line)).split())
             line.clear()
             if text:
-                (main if in_main else open_).append(text)
+                lines.append((text, in_main))
 
     at, raw = 0, None
     while at < len(html):
@@ -133,10 +132,16 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
             aside, in_main = aside or away, in_main or name in MAIN
             stack.append((name, aside, in_main))
     end_line()
-    return main, open_
+    return lines
+
+
+def page_lines(html: str) -> tuple[list[str], list[str]]:
+    """The lines of a page's articles, and the lines that markup says nothing about."""
+    lines = marked_lines(html)
+    return [text for text, in_main in lines if in_main], [text for text, in_main in lines if not in_main]
 
 
-def shared_lines(one: list[str], other: list[str]) -> set[int]:
+def shared_lines(one: list, other: list) -> set[int]:
     """Places in ``one`` of a longest common subsequence of two lists of lines."""
     places = defaultdict(list)
     for j, text in enumerate(other):
@@ -166,49 +171,50 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            lines = [page_lines(h or "") for h in part["html"].to_pylist()]
+            lines = [marked_lines(h or "") for h in part["html"].to_pylist()]
             hosts, paths = zip(*map(url_place, part["url"].to_pylist()), strict=True)
-            texts = [" ".join(main) if main or not rest else None for main, rest in lines]
-            unsure = [[] if main else rest for main, rest in lines]
-            yield pa.RecordBatch.from_arrays(
-                [part["id"], part["url"], pa.array(hosts), pa.array(paths), pa.array(texts, pa.string()), pa.array(unsure, pa.list_(pa.string()))],
-                ["id", "url", "host", "path", "text", "open"])
+            texts = pa.array([[text for text, _ in page] for page in lines], pa.list_(pa.string()))
+            in_article = pa.array([[in_main for _, in_main in page] for page in lines], pa.list_(pa.bool_()))
+            yield pa.RecordBatch.from_arrays([part["id"], part["url"], pa.array(hosts), pa.array(paths), texts, in_article],
+                                             ["id", "url", "host", "path", "lines", "in_article"])
 
 
 def _differenced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for own, near in zip(batch["open"].to_pylist(), batch["near"].to_pylist(), strict=True):
-            shared = shared_lines(own, near or [])
-            texts.append(" ".join(x for k, x in enumerate(own) if k not in shared))
-        yield pa.RecordBatch.from_arrays([batch["host"], batch["mark"], pa.array(texts, pa.string())], ["host", "mark", "text"])
+        own = []
+        for lines, near in zip(batch["hashes"].to_pylist(), batch["near"].to_pylist(), strict=True):
+            shared = shared_lines(lines, near) if near is not None else ()
+            own.append(None if near is None else [k not in shared for k in range(len(lines))])
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["mark"], pa.array(own, pa.list_(pa.bool_()))], ["host", "mark", "own"])
 
 
 def _with_nearest(contents: DataFrame) -> DataFrame:
-    """Each row with the ``open`` lines of the row before it in order of host and path, as ``near``.
+    """Each row with the ``hashes`` of the row before it in order of host and path, as ``near``.
 
     The first row of a host gets those of the row after it, and the only row of
     a host gets null.  The order holds across partitions: their sizes, one
     number each, turn places within a partition into places in the whole table.
     """
     in_order = contents.repartitionByRange("host", "path", "mark").sortWithinPartitions("host", "path", "mark")
-    rows = stored(in_order.select("host", "mark", "open", F.monotonically_increasing_id().alias("at")), "page-order")
+    rows = stored(in_order.select("host", "mark", "hashes", F.monotonically_increasing_id().alias("at")), "page-order")
     rows = rows.select("*", F.shiftright("at", 33).alias("part"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
     place = F.col("start") + F.col("at").bitwiseAND((1 << 33) - 1)
-    rows = rows.join(F.broadcast(starts), "part").select("host", "mark", "open", place.alias("place"))
-    before, after = (rows.select((F.col("place") + step).alias("place"), F.struct("host", "open").alias(name))
+    rows = rows.join(F.broadcast(starts), "part").select("host", "mark", "hashes", place.alias("place"))
+    before, after = (rows.select((F.col("place") + step).alias("place"), F.struct("host", "hashes").alias(name))
                      for step, name in ((1, "before"), (-1, "after")))
-    near = F.when(F.col("before.host") == F.col("host"), F.col("before.open")).when(F.col("after.host") == F.col("host"), F.col("after.open"))
-    return rows.join(before, "place", "left").join(after, "place", "left").select("host", "mark", "open", near.alias("near"))
+    near = F.when(F.col("before.host") == F.col("host"), F.col("before.hashes")).when(F.col("after.host") == F.col("host"), F.col("after.hashes"))
+    return rows.join(before, "place", "left").join(after, "place", "left").select("host", "mark", "hashes", near.alias("near"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: ``id_col``, ``url_col`` and ``text``, which is empty if there is none.
 
     Character references are decoded, white space within a line becomes one
-    space, and lines are joined by one space in page order.  A null page
+    space, and lines are joined by one space in page order.  Lines outside of
+    articles stay if they are the page's own; where a host has no other page to
+    compare with, they stay only on a page without an article.  A null page
     counts as empty; pages without a URL are neighbours of each other.  Equal
     pages of a host get equal texts, and a repeated row gives a row each time.
     The result does not depend on how the pages are partitioned.
@@ -216,9 +222,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     bound_batches(pages.sparkSession)
     kind = pages.schema[id_col].dataType.simpleString()
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    lines = stored(rows.mapInArrow(_parsed, f"id {kind}, url string, host string, path string, text string, open array<string>"), "page-lines")
-    unsure = lines.where("text is null").withColumn("mark", F.sha2(F.to_json("open"), 256))
-    contents = unsure.groupBy("host", "mark").agg(F.min("path").alias("path"), F.first("open").alias("open"))
-    differenced = _with_nearest(contents).mapInArrow(_differenced, "host string, mark string, text string")
-    settled = unsure.drop("text").join(differenced, ["host", "mark"])
-    return lines.where("text is not null").select("id", "url", "text").union(settled.select("id", "url", "text")).toDF(id_col, url_col, "text")
+    # The lines are parsed once to compare them and once for their text, since storing all texts would take more than the time saved.
+    schema = f"id {kind}, url string, host string, path string, lines array<string>, in_article array<boolean>"
+    pages = rows.mapInArrow(_parsed, schema).withColumn("mark", F.sha2(F.to_json("lines"), 256))
+    hashed = pages.select("host", "mark", "path", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
+    contents = hashed.groupBy("host", "mark").agg(F.min("path").alias("path"), F.first("hashes").alias("hashes"))
+    compared = _with_nearest(contents).mapInArrow(_differenced, "host string, mark string, own array<boolean>")
+    no_article = ~F.exists("in_article", lambda inside: inside)
+    kept = F.filter("lines", lambda _, k: F.get("in_article", k) | F.coalesce(F.get("own", k), no_article))
+    return pages.join(compared, ["host", "mark"]).select("id", "url", F.array_join(kept, " ").alias("text")).toDF(id_col, url_col, "text")

@@ -133,6 +133,16 @@ def test_pages_are_compared_with_the_nearest_that_differs(spark):
     spark.conf.set(partitions, before)
 
 
+def test_lines_beside_an_article_are_compared_too(spark):
+    """Made-up pages whose headline stands before the article, below a line of the template; both articles share a line."""
+    page = "<div>Daily news</div><h1>{0}</h1><article><p>{0} today<p>More soon</article><nav>{0}</nav>"
+    rows = [(1, "https://news.example/1", page.format("Rain")), (2, "https://news.example/2", page.format("Snow")),
+            (3, "https://alone.example/", page.format("Wind"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.main_text(pages).collect()} == {
+        1: "Rain Rain today More soon", 2: "Snow Snow today More soon", 3: "Wind today More soon"}
+
+
 def test_merge_gives_sorted_strings_with_their_common_prefix():
     rng = np.random.default_rng(2)
     runs = [sorted({bytes(rng.choice([97, 98], rng.integers(0, 9)).tolist()) for _ in range(30)}) for _ in range(5)]

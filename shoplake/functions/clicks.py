@@ -20,12 +20,15 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD
 
 # Event time: date, 'T' or a space, time, up to 6 fraction digits, optional Z or offset.
 EVENT_TIME_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # A JSON string as the standard has it: double quotes, no raw control characters.
 STRICT_STRING = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
 # A payload field with a number for its value; inside of a string, its name would have escaped quotes.
 NUMBER_FIELD = r'("(?:' + "|".join(PAYLOAD_FIELDS) + r')"[ \t\r\n]*+:[ \t\r\n]*+)(-?[0-9][0-9.eE+\-]*+)'
+# An object of short strings without escapes, as producers send it; text of this form is always valid JSON.
+_PLAIN_STRING = r'[ \t\r\n]*+"[^"\\\x00-\x1F]{0,1000}+"[ \t\r\n]*+'
+_PLAIN_FIELD = f"{_PLAIN_STRING}:{_PLAIN_STRING}"
+PLAIN_OBJECT = rf"^[ \t\r\n]*+\{{{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\}}[ \t\r\n]*+\z"
 # What may stand outside of strings: white space, punctuation, numbers, true, false and null.
 OUTSIDE_STRINGS = r"^[ \t\r\n{}\[\]:,0-9+\-.Eaeflnrstu]*+\z"
 
@@ -46,13 +49,15 @@ def is_json_object(text: Column) -> Column:
     the object) or adds an element or key, and no trailing text passes both.
     The readers also allow single quotes and raw control characters in strings;
     such text is left over once all proper strings are taken out.
+    Most payloads are plain objects, which one pattern recognises; only the
+    others need these checks.
     """
     as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     as_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))))
     root_keys = F.json_object_keys(text)
     proper = F.regexp_replace(text, STRICT_STRING, "").rlike(OUTSIDE_STRINGS)
-    return F.coalesce(
-        proper & (as_array == 1) & (as_object == 1) & root_keys.isNotNull(), F.lit(False))
+    return F.when(text.rlike(PLAIN_OBJECT), True).otherwise(F.coalesce(
+        proper & (as_array == 1) & (as_object == 1) & root_keys.isNotNull(), F.lit(False)))
 
 
 def top_level_fields(text: Column) -> Column:
@@ -76,13 +81,14 @@ def json_type(value: Column) -> Column:
 
 def parse_event_time(text: Column) -> Column:
     """Event-time text to a timestamp; without a zone it is UTC, with one it is converted."""
-    zoned = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
 def _with_quoted_numbers(text: Column) -> Column:
     """The payload with its fields' numbers as strings, which keep the digits that were sent."""
-    return F.regexp_replace(text, NUMBER_FIELD, '$1"$2"')
+    return F.when(text.rlike(PLAIN_OBJECT), text).otherwise(F.regexp_replace(text, NUMBER_FIELD, '$1"$2"'))
 
 
 def parse_payload_columns(df, text_column: str, keep: list[str]):

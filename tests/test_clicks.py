@@ -4,8 +4,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import row_rules as ref
+from shoplake.functions import clicks as cf
 from shoplake.operators import clicks
 from shoplake.sources import tables
 
@@ -142,3 +144,17 @@ def test_encode_round_trip(spark, odd_dir):
     assert reparsed == orig
     sample = enc.where(F.col("json").contains("timestamp\":\"2026")).first().json
     assert len(json.loads(sample)["timestamp"]) == 26
+
+
+def test_plain_payloads_skip_the_costly_checks(spark):
+    """Payloads made up for the test: whether each is a JSON object, and whether one pattern is enough to see it."""
+    payloads = {
+        '{"eventid": "evt1", "url": "a/b"}': (True, True), ' {"a":"ü \' {}[],:"}\n': (True, True), '{"a": "1", "a": "2"}': (True, True),
+        '{"a": 1}': (True, False), '{}': (True, False), '{"a": "\\n"}': (True, False), '{"a": {"b": "c"}}': (True, False),
+        '{"a": "%s"}' % ("x" * 2000): (True, False),
+        '{"a": "\\x"}': (False, False), '{"a": "1"} {"b": "2"}': (False, False), '{"a": "1",}': (False, False), '{"a": "1"': (False, False),
+        '{"a": "x\ty"}': (False, False), "{'a': 'b'}": (False, False), '"a": "1"': (False, False), '{"a" "1"}': (False, False),
+    }
+    text = F.col("text")
+    rows = spark.createDataFrame([(p,) for p in payloads], "text string").select("text", cf.is_json_object(text), text.rlike(cf.PLAIN_OBJECT))
+    assert {r[0]: (r[1], r[2]) for r in rows.collect()} == payloads

@@ -40,19 +40,18 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str,
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages landed as Parquet files under ``path`` (a folder or a glob), read as a stream."""
+    """Messages landed as Parquet files under ``path`` (a folder or a glob), read as a stream.
+
+    A micro-batch may be one large file read by one task, so each is spread
+    over the cluster's cores before parsing (a topic read through Kafka is
+    already split by topic partition).
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(path).repartition(spark.sparkContext.defaultParallelism)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str = "click_messages") -> DataFrame:
-    """The Parquet table ``name`` under ``folder`` read as a stream.
-
-    A stored table may be one large file read by one task, so each
-    micro-batch is spread over the cluster's cores before parsing (a topic
-    read through Kafka is already split by topic partition).
-    """
-    stream = file_stream(spark, f"{folder.rstrip('/')}/{name}*.parquet")
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    """The Parquet table ``name`` under ``folder`` read as a stream."""
+    return file_stream(spark, f"{folder.rstrip('/')}/{name}*.parquet")

@@ -128,3 +128,13 @@ def test_late_messages_are_counted_once_across_restarts(spark, scratch):
         log = streams.report_lateness(spark, topic.file_stream(spark, src, max_files_per_trigger=1), os.path.join(scratch, "out"))
     found = {r.batch_id: (r.messages, r.late_messages, r.on_time) for r in log.read(lateness.SCHEMA).collect()}
     assert found == {0: (3, 0, 3), 1: (2, 0, 2), 2: (1, 0, 1), 3: (2, 1, 1), 4: (2, 1, 1)}
+
+
+def test_a_single_landed_file_is_parsed_on_all_cores(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _land_batches(src)
+    tasks = []
+    stream = topic.file_stream(spark, src, max_files_per_trigger=1)
+    watch([start_foreach_batch(stream, "spread", os.path.join(scratch, "ck"), lambda batch, _: tasks.append(batch.rdd.getNumPartitions()), "append")])
+    assert tasks == [spark.sparkContext.defaultParallelism] * len(BATCHES)

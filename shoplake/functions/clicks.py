@@ -100,13 +100,9 @@ def parse_payload_columns(df, text_column: str, keep: list[str]):
     """
     checked = df.select(*keep, is_json_object(F.col(text_column)).alias("valid_json"),
                         F.from_json(_with_quoted_numbers(F.col(text_column)), PAYLOAD_SCHEMA).alias("_fields"))
-    # Observing a row count here also keeps later filters (on event time, url)
-    # above this point: pushed below it, they would re-run the whole parse in
-    # the filter and again in the projection.
-    checked = checked.observe(f"parsed_payloads_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("payloads"))
     valid = F.col("valid_json")
     fields = F.col("_fields")
-    return checked.select(
+    parsed = checked.select(
         *keep, "valid_json",
         F.when(valid, fields["eventid"]).alias("eventid"),
         F.when(valid, fields["userid"]).alias("userid"),
@@ -114,6 +110,10 @@ def parse_payload_columns(df, text_column: str, keep: list[str]):
         F.when(valid, parse_event_time(fields["timestamp"])).alias("event_timestamp"),
         F.when(valid, fields["action"]).alias("action"),
     )
+    # Observing a row count here also keeps later filters (on event time, url)
+    # above this point: pushed below it, they would re-run the parsing of the
+    # payload or of its event time in the filter and again in the projection.
+    return parsed.observe(f"parsed_payloads_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("payloads"))
 
 
 def encode_event(eventid: Column, userid: Column, url: Column, event_timestamp: Column,

@@ -158,3 +158,11 @@ def test_plain_payloads_skip_the_costly_checks(spark):
     text = F.col("text")
     rows = spark.createDataFrame([(p,) for p in payloads], "text string").select("text", cf.is_json_object(text), text.rlike(cf.PLAIN_OBJECT))
     assert {r[0]: (r[1], r[2]) for r in rows.collect()} == payloads
+
+
+def test_event_times_are_parsed_once(spark):
+    """A filter on the event time uses the parsed column and does not parse the text a second time."""
+    messages = spark.createDataFrame([], "partition int, offset bigint, timestamp timestamp, value binary")
+    counted = clicks.page_views(clicks.countable_events(clicks.parse_messages(messages.repartition(2))))
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(cf.EVENT_TIME_PATTERN) == 1

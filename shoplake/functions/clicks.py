@@ -39,7 +39,7 @@ def decode_utf8(value: Column | str) -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: Column, plain: Column | None = None) -> Column:
     """True when ``text``, ignoring surrounding white space, is exactly one JSON object.
 
     Spark's JSON readers stop after the first complete value and ignore what
@@ -50,13 +50,14 @@ def is_json_object(text: Column) -> Column:
     The readers also allow single quotes and raw control characters in strings;
     such text is left over once all proper strings are taken out.
     Most payloads are plain objects, which one pattern recognises; only the
-    others need these checks.
+    others need these checks.  ``plain`` says which are, where that is known.
     """
+    plain = text.rlike(PLAIN_OBJECT) if plain is None else plain
     as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     as_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))))
     root_keys = F.json_object_keys(text)
     proper = F.regexp_replace(text, STRICT_STRING, "").rlike(OUTSIDE_STRINGS)
-    return F.when(text.rlike(PLAIN_OBJECT), True).otherwise(F.coalesce(
+    return F.when(plain, True).otherwise(F.coalesce(
         proper & (as_array == 1) & (as_object == 1) & root_keys.isNotNull(), F.lit(False)))
 
 
@@ -86,20 +87,22 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
-def _with_quoted_numbers(text: Column) -> Column:
+def _with_quoted_numbers(text: Column, plain: Column) -> Column:
     """The payload with its fields' numbers as strings, which keep the digits that were sent."""
-    return F.when(text.rlike(PLAIN_OBJECT), text).otherwise(F.regexp_replace(text, NUMBER_FIELD, '$1"$2"'))
+    return F.when(plain, text).otherwise(F.regexp_replace(text, NUMBER_FIELD, '$1"$2"'))
 
 
 def parse_payload_columns(df, text_column: str, keep: list[str]):
     """Add valid_json and the five parsed fields to ``df`` from its payload text column.
 
-    The JSON checks and the field extraction are computed in their own
-    projection, so each payload is parsed once per check rather than once
-    per output field.
+    The pattern of plain objects, then the JSON checks and the field extraction
+    are computed in projections of their own, so each payload is matched and
+    parsed once per check rather than once per use.
     """
-    checked = df.select(*keep, is_json_object(F.col(text_column)).alias("valid_json"),
-                        F.from_json(_with_quoted_numbers(F.col(text_column)), PAYLOAD_SCHEMA).alias("_fields"))
+    text, plain = F.col("_payload"), F.col("_plain")
+    matched = df.select(*keep, F.col(text_column).alias("_payload"), F.col(text_column).rlike(PLAIN_OBJECT).alias("_plain"))
+    checked = matched.select(*keep, is_json_object(text, plain).alias("valid_json"),
+                             F.from_json(_with_quoted_numbers(text, plain), PAYLOAD_SCHEMA).alias("_fields"))
     valid = F.col("valid_json")
     fields = F.col("_fields")
     parsed = checked.select(

@@ -166,3 +166,10 @@ def test_event_times_are_parsed_once(spark):
     counted = clicks.page_views(clicks.countable_events(clicks.parse_messages(messages.repartition(2))))
     plan = counted._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(cf.EVENT_TIME_PATTERN) == 1
+
+
+def test_payloads_are_matched_once(spark):
+    """Whether a payload is a plain object is found out once, for the JSON checks and for the field extraction."""
+    messages = spark.createDataFrame([], "partition int, offset bigint, timestamp timestamp, value binary")
+    plan = clicks.parse_messages(messages.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(cf.PLAIN_OBJECT) == 1

@@ -138,3 +138,19 @@ def test_a_single_landed_file_is_parsed_on_all_cores(spark, scratch):
     stream = topic.file_stream(spark, src, max_files_per_trigger=1)
     watch([start_foreach_batch(stream, "spread", os.path.join(scratch, "ck"), lambda batch, _: tasks.append(batch.rdd.getNumPartitions()), "append")])
     assert tasks == [spark.sparkContext.defaultParallelism] * len(BATCHES)
+
+
+def test_state_has_no_more_partitions_than_cores(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _land_batches(src)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        q, _, _ = streams.keep_page_views(spark, topic.file_stream(spark, src), os.path.join(scratch, "out"))
+        watch([q])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = os.listdir(os.path.join(scratch, "out", "_checkpoints", "page_views", "state", "0"))
+    assert len([name for name in state if name.isdigit()]) == spark.sparkContext.defaultParallelism
